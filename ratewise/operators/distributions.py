@@ -8,10 +8,18 @@ work (binning, ranking) stays row-wise.
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.special import normal_pdf, normal_ppf
+from ..functions.special import normal_ppf
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def sorted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -70,11 +78,6 @@ def letter_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
                     interp_quantile(F.col("vals"), F.col("n"), 1.0 - p).alias("upper"))
 
 
-def _density_at(vals: Column, x: Column, h: Column, n: Column) -> Column:
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, y: acc + normal_pdf((x - y) / h))
-    return total / (n * h)
-
-
 def kernel_density(df: DataFrame, keys: list[str], value: str, points: int = 200,
                    pad_bandwidths: float = 0.0) -> DataFrame:
     """Gaussian KDE with bandwidth s x n^(-1/5) on ``points`` equally spaced x.
@@ -86,23 +89,44 @@ def kernel_density(df: DataFrame, keys: list[str], value: str, points: int = 200
     return density_from_sorted(sorted_values(df, keys, value), keys, points, pad_bandwidths)
 
 
+def _density_rows(batches, keys: list[str], points: int, pad: float, extra: list[str]):
+    for pdf in batches:
+        out = []
+        for rec in pdf.itertuples(index=False):
+            row = rec._asdict()
+            y = np.asarray(row["vals"], dtype=float)
+            n = len(y)
+            if n < 2:
+                continue
+            sd = float(y.std(ddof=1))
+            if not sd > 0:
+                continue
+            h = sd * n ** -0.2
+            x = np.linspace(y[0] - pad * h, y[-1] + pad * h, points)
+            z = (x[:, None] - y[None, :]) / h
+            dens = np.exp(-0.5 * z * z).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+            frame = pd.DataFrame({"point": np.arange(points, dtype=np.int32), "x": x, "density": dens})
+            for k in [*keys, *extra]:
+                frame[k] = row[k]
+            out.append(frame)
+        cols = [*keys, "point", "x", "density", *extra]
+        yield pd.concat(out)[cols] if out else pd.DataFrame(columns=cols)
+
+
 def density_from_sorted(s: DataFrame, keys: list[str], points: int, pad_bandwidths: float = 0.0,
                         extra: list[str] | None = None) -> DataFrame:
-    """KDE rows from a ``sorted_values`` frame; ``extra`` columns are carried along."""
-    s = s.withColumn("_mean", F.aggregate("vals", F.lit(0.0), lambda a, y: a + y) / F.col("n"))
-    mean = F.col("_mean")
-    var = F.aggregate("vals", F.lit(0.0), lambda a, y: a + (y - mean) * (y - mean)) / (F.col("n") - 1)
-    s = s.withColumn("sd", F.sqrt(var)).where((F.col("n") >= 2) & (F.col("sd") > 0))
-    s = s.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    lo = F.get("vals", 0) - pad_bandwidths * F.col("h")
-    hi = F.get("vals", F.col("n") - 1) + pad_bandwidths * F.col("h")
-    s = s.withColumns({"_lo": lo, "_hi": hi})
-    s = s.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    x = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("point") / float(points - 1)
-    s = s.withColumn("x", x)
-    return s.select(*keys, F.col("point").cast("int").alias("point"), "x",
-                    _density_at(F.col("vals"), F.col("x"), F.col("h"), F.col("n")).alias("density"),
-                    *(extra or []))
+    """KDE rows from a ``sorted_values`` frame; ``extra`` columns are carried along.
+
+    Each row already holds its group's sorted values, so the density grid is
+    computed per row with NumPy (a grid-by-values matrix) in ``mapInPandas``
+    -- no shuffle, and no grid-by-value rows in Spark.
+    """
+    extra = extra or []
+    src = s.select(*keys, "vals", *extra)
+    fields = {f.name: f.dataType.simpleString() for f in src.schema.fields}
+    schema = ", ".join([*(f"{k} {fields[k]}" for k in keys), "point int", "x double", "density double",
+                        *(f"{k} {fields[k]}" for k in extra)])
+    return src.mapInPandas(lambda it: _density_rows(it, keys, points, pad_bandwidths, extra), schema)
 
 
 def normal_qq(df: DataFrame, keys: list[str], value: str) -> DataFrame:

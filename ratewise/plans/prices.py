@@ -209,5 +209,5 @@ def seasonal_distribution(spark: SparkSession, root: str, points: int = 100) ->
         "median": dist.interp_quantile(F.col("vals"), F.col("n"), 0.5),
         "q3": dist.interp_quantile(F.col("vals"), F.col("n"), 0.75),
     })
-    extra = [F.col("n").cast("bigint").alias("n"), "q1", "median", "q3"]
-    return dist.density_from_sorted(s, keys, points, pad_bandwidths=2.0, extra=extra)
+    s = s.withColumn("n", F.col("n").cast("bigint"))
+    return dist.density_from_sorted(s, keys, points, pad_bandwidths=2.0, extra=["n", "q1", "median", "q3"])
