@@ -30,9 +30,23 @@ def clean_cell(c) -> Column:
 
 def parse_decimal(c) -> Column:
     """``14,25`` or ``14.25`` -> 14.25; missing or malformed -> null."""
-    t = clean_cell(c)
-    return F.when(t.rlike(DECIMAL_PATTERN),
-                  F.regexp_replace(t, ",", ".").try_cast("double"))
+    return decimal_from_clean(clean_cell(c))
+
+
+def decimal_from_clean(t) -> Column:
+    """Parse an already cleaned cell (trimmed, missing as null).
+
+    The input is referenced once: a non-matching cell extracts to '' and
+    fails the cast, so optimiser rewrites never duplicate the regex.
+    """
+    whole = F.regexp_extract(_col(t), "(" + DECIMAL_PATTERN + ")", 1)
+    return F.translate(whole, ",", ".").try_cast("double")
+
+
+def dmy_from_clean(t) -> Column:
+    """Parse an already cleaned ``d/M/yyyy`` cell; impossible dates give null."""
+    whole = F.regexp_extract(_col(t), "(" + DMY_PATTERN + ")", 1)
+    return F.try_to_date(whole, "d/M/yyyy")
 
 
 def decimal_is_bad(c) -> Column:

@@ -58,7 +58,8 @@ def typed_monthly_prices(lines: DataFrame, month_labels: DataFrame,
         F.trim("ano_filled").try_cast("int").alias("ano"),
         F.trim("mes").alias("mes"),
         tx.lookup_position(F.col("month_labels"), "mes").alias("mes_num"),
-        *[tx.parse_decimal(c).alias(c) for c in VALUE_CELLS])
+        *[tx.clean_cell(c).alias(c) for c in VALUE_CELLS])
+    typed = typed.withColumns({c: tx.decimal_from_clean(c) for c in VALUE_CELLS})
     typed = typed.where(F.col("ano").isNotNull() & F.col("mes_num").isNotNull())
     typed = typed.withColumn("periodo_mes", F.make_date("ano", "mes_num", F.lit(1)))
     pick = Window.partitionBy("index_id", "periodo_mes").orderBy(*[F.col(c).desc() for c in prefer])

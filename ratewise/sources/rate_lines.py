@@ -61,26 +61,33 @@ def type_decision_cells(lines: DataFrame) -> DataFrame:
     """Type the eight text cells and explain the first failure in ``error``.
 
     ``error`` is null for a good line.  Blank lines must be removed first.
+    Typing runs in stages (clean, split, parse, check) so that every regex
+    and date parse is evaluated once per cell.
     """
-    start_txt, end_txt = tx.validity_parts("periodo_vigencia")
-    checks = [
-        ("reuniao_data", tx.dmy_is_bad("reuniao_data")),
-        ("vigencia_inicio", start_txt.isNotNull() & tx.parse_dmy(start_txt).isNull()),
-        ("vigencia_fim", end_txt.isNotNull() & tx.parse_dmy(end_txt).isNull()),
-        *[(c, tx.decimal_is_bad(c)) for c in DECIMAL_CELLS],
-    ]
-    error = F.coalesce(*[F.when(bad, F.lit(f"unparseable {name}")) for name, bad in checks])
-    vies = tx.clean_cell("reuniao_vies")
-    typed = {
-        "reuniao_num": F.trim("reuniao_num"),
-        "reuniao_data": tx.parse_dmy("reuniao_data"),
-        "reuniao_vies": vies,
-        "vigencia_inicio": tx.parse_dmy(start_txt),
-        "vigencia_fim": tx.parse_dmy(end_txt),
-        **{c: tx.parse_decimal(c) for c in DECIMAL_CELLS},
-        "error": error,
-    }
-    return lines.withColumns(typed)
+    keep = [c for c in lines.columns if c not in RATE_CELLS]
+    clean = {f"_{c}": tx.clean_cell(c) for c in ["reuniao_data", "reuniao_vies", *DECIMAL_CELLS]}
+    staged = lines.select(*keep, F.trim("reuniao_num").alias("reuniao_num"),
+                          F.trim("periodo_vigencia").alias("_validity"),
+                          *[v.alias(k) for k, v in clean.items()])
+    v = F.col("_validity")
+    staged = staged.withColumns({
+        "_start": F.regexp_extract(v, r"^([^-]*)", 1),
+        "_end": F.regexp_extract(v, r"^[^-]*-(.*)$", 1),
+    })
+    staged = staged.withColumns({"_start": F.nullif(F.trim("_start"), F.lit("")),
+                                 "_end": F.nullif(F.trim("_end"), F.lit(""))})
+    parsed = staged.withColumns({
+        "reuniao_data": tx.dmy_from_clean("_reuniao_data"),
+        "reuniao_vies": F.col("_reuniao_vies"),
+        "vigencia_inicio": tx.dmy_from_clean("_start"),
+        "vigencia_fim": tx.dmy_from_clean("_end"),
+        **{c: tx.decimal_from_clean(f"_{c}") for c in DECIMAL_CELLS},
+    })
+    checks = [("reuniao_data", "_reuniao_data"), ("vigencia_inicio", "_start"),
+              ("vigencia_fim", "_end"), *[(c, f"_{c}") for c in DECIMAL_CELLS]]
+    error = F.coalesce(*[F.when(F.col(raw).isNotNull() & F.col(out).isNull(),
+                                F.lit(f"unparseable {out}")) for out, raw in checks])
+    return parsed.withColumn("error", error)
 
 
 def ingest_lines(lines: DataFrame, id_cols: list[str]) -> tuple[DataFrame, DataFrame]:
