@@ -6,7 +6,6 @@ scripts and tests, and find the shared folder used to cut lineage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,17 +41,22 @@ def build_session(master: str = "local[*]", app: str = "ratewise",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` as configured by the
-    operator (a shared file system).  When it is unset -- local runs and
-    tests -- a fresh folder under the system temp directory is set once per
-    session.
+    A folder set on the context with ``setCheckpointDir`` comes first, then
+    the setting ``spark.checkpoint.dir``.  Only a session with a local master
+    may do without: it gets a fresh folder under the system temp directory.
+    On a cluster such a folder would exist on one machine only, so a missing
+    setting is an error there.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="ratewise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current is None:
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            current = tempfile.mkdtemp(prefix="ratewise-ckpt-")
+        sc.setCheckpointDir(current)
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
@@ -67,8 +71,3 @@ def is_local_path(path: str) -> bool:
 
 def local_dir(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_dir(path), exist_ok=True)
