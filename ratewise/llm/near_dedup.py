@@ -28,7 +28,7 @@ from ratewise.llm.graph import components
 from ratewise.llm.shingles import MinHasher, WordHashes, pair_overlaps, run_keys, shingle_set
 from ratewise.sources.tables import read_table
 
-COORDINATES = 256
+COORDINATES = 512
 RUNS, RUN_WIDTH = 24, 3
 BLOCK = 2048
 
