@@ -32,14 +32,17 @@ class WordTokens(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.word, self.letters = self.tokenizer.model.tokenize, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.word = self.tokenizer.model.tokenize
+        # How the vocabulary spells each Latin letter beyond ASCII, whatever stands beside it.
+        self.letters = {k: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(k))[0][0]
+                        for k in range(0x80, 0x250) if chr(k).isalpha()}
         self.limit = limit
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isalpha() and (piece.isascii() or max(piece) < "\u0250"):
             # Latin letters alone are one word, whose lower case is all that normalising changes.
             word = piece.lower()
-            found = packed([t.id for t in self.word(word if word.isascii() else self.letters(word)[0][0])])
+            found = packed([t.id for t in self.word(word if word.isascii() else word.translate(self.letters))])
         elif piece[-1] in ".," and piece[:-1].isalpha():
             found = self[piece[:-1]] + self[piece[-1]]
         else:
