@@ -86,7 +86,7 @@ class LexiconAutomaton:
 class KnownWords(dict):
     """What the automaton finds for each word, kept for words seen lately."""
 
-    def __init__(self, automaton: LexiconAutomaton, limit: int = 500_000):
+    def __init__(self, automaton: LexiconAutomaton, limit: int = 250_000):
         super().__init__()
         self.automaton, self.limit = automaton, limit
 

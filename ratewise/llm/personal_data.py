@@ -87,8 +87,11 @@ def learn_segments(docs: DataFrame, text_col: str = "text", sample: int = 400) -
                          if not any(start < zone.end() and zone.start() < end for _, start, end in base)][:5]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], ["kind", "value"])
 
-    texts = (docs.where(F.col(text_col).rlike("@|[0-9]{3}[0-9 ().-]{6}")).select(F.col(text_col).alias("text"))
-             .orderBy(F.xxhash64("text")).limit(sample))
+    texts = (docs.where(F.col(text_col).rlike("@|[0-9]{3}[0-9 ().-]{6}"))
+             .select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw")))
+    # The draws are ranked without their texts, which then need no sorting.
+    last = texts.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    texts = texts.where(F.col("draw") <= F.lit(last)).select("text").distinct()
     rows = texts.mapInArrow(strings, "kind string, value string").distinct().orderBy("kind", "value").collect()
     examples = [(row.value, []) for row in rows if not row.kind]
     for row in rows:

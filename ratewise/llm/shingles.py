@@ -13,7 +13,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """64-bit hash of each word, kept for words seen lately."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit = limit
 
