@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Spellings that mean "no value" in the published decision tables.
 MISSING_TOKENS = ["", "n/a"]
 
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
 DECIMAL_PATTERN = r"^[+-]?\d+([.,]\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
@@ -22,9 +24,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_cell(c) -> Column:
     """Trimmed text, or null when the cell is null, empty or ``n/a``."""
-    t = F.trim(_col(c))
+    t = trim_space(c)
     return F.when(t.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 

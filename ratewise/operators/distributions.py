@@ -96,11 +96,9 @@ def _density_rows(batches, keys: list[str], points: int, pad: float, extra: list
             row = rec._asdict()
             y = np.asarray(row["vals"], dtype=float)
             n = len(y)
-            if n < 2:
+            if n < 2 or y.min() == y.max():
                 continue
             sd = float(y.std(ddof=1))
-            if not sd > 0:
-                continue
             h = sd * n ** -0.2
             x = np.linspace(y[0] - pad * h, y[-1] + pad * h, points)
             z = (x[:, None] - y[None, :]) / h

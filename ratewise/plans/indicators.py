@@ -69,13 +69,17 @@ def indicators_annual(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicators_period_slice(spark: SparkSession, root: str, series: list[int] | None = None,
-                            first_month: str = "1990-01", last_month: str = "2100-12",
+                            first_month: str | None = None, last_month: str | None = None,
                             month: int | None = None) -> DataFrame:
-    """Monthly indicators for chosen series, an inclusive month range and optional month."""
+    """Monthly indicators for chosen series, an inclusive month range and optional month.
+
+    A bound that is not given leaves the range open on that side.
+    """
     d = monthly_indicators(Tables(spark, root), text_month=False)
-    lo = F.to_date(F.lit(first_month + "-01"))
-    hi = F.to_date(F.lit(last_month + "-01"))
-    d = d.where(F.col("periodo_mes").between(lo, hi))
+    if first_month is not None:
+        d = d.where(F.col("periodo_mes") >= F.to_date(F.lit(first_month + "-01")))
+    if last_month is not None:
+        d = d.where(F.col("periodo_mes") <= F.to_date(F.lit(last_month + "-01")))
     if series is not None:
         d = d.where(F.col("series_id").isin(list(series)))
     if month is not None:

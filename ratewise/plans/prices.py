@@ -122,14 +122,28 @@ def inflation_year_month_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def selected_years_transpose(spark: SparkSession, root: str,
                              years: tuple[int, int, int] = (2015, 2020, 2024)) -> DataFrame:
-    """Months as rows, three chosen years as columns."""
+    """Months as rows, three chosen years as columns.
+
+    An index with data in any of the years has all twelve months.
+    """
     if len(years) != 3:
         raise ValueError("exactly three years are required")
-    m = monthly_prices(Tables(spark, root)).where(F.col("ano").isin(*years))
+    t = Tables(spark, root)
+    return years_side_by_side(monthly_prices(t), t.price_sheets, t.economies, years)
+
+
+def years_side_by_side(monthly: DataFrame, sheets: DataFrame, economies: DataFrame, years: tuple[int, int, int]) -> DataFrame:
+    m = monthly.where(F.col("ano").isin(*years))
     pick = [F.max(F.when(F.col("ano") == y, F.col("ipca_mes"))).alias(f"y{i + 1}")
             for i, y in enumerate(years)]
-    return (m.groupBy("index_id", "mes_num").agg(F.first("mes").alias("mes"), *pick)
-            .orderBy("index_id", "mes_num"))
+    labels = (sheets.groupBy("index_id").agg(F.min("economy").alias("economy"))
+              .join(F.broadcast(economies.select("economy", "month_labels")), "economy")
+              .select("index_id", F.posexplode("month_labels").alias("mes_num", "mes"))
+              .withColumn("mes_num", F.col("mes_num") + 1))
+    found = m.groupBy("index_id", "mes_num").agg(*pick)
+    return (labels.join(m.select("index_id").distinct(), "index_id", "left_semi")
+            .join(found, ["index_id", "mes_num"], "left")
+            .select("index_id", "mes_num", "mes", "y1", "y2", "y3").orderBy("index_id", "mes_num"))
 
 
 def monthly_gap_check(spark: SparkSession, root: str) -> DataFrame:
