@@ -14,6 +14,8 @@ from ratewise.sources.tables import read_table
 
 BLOCK = 4096
 QUERY_BLOCK = 1024
+# Tasks that share the work of one block of queries.
+SPREAD = 64
 
 
 def blocks_of(rows: DataFrame, width: int, size: int, order: list[Column]) -> DataFrame:
@@ -148,8 +150,13 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 10, id_col: str =
                    "bounds")
     # Every block of vectors meets every block of queries once; both are whole matrices.
     numbers = [r.query_block for r in asked.select("query_block").collect()]
+    deals = min(SPREAD, found.count())
+    parts = max(1, len(numbers) * deals)
     pairs = (found.withColumn("query_block", F.explode(F.lit(numbers).cast("array<long>")))
-             .join(asked.join(first, "query_block"), "query_block"))
+             .withColumn("deal", F.pmod(F.xxhash64("block"), F.lit(deals))).repartition(parts, "query_block", "deal")
+             .join(asked.join(first, "query_block").withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
+                   .withColumn("deal", F.col("deal").cast("long")).repartition(parts, "query_block", "deal"),
+                   ["query_block", "deal"]))
     hits = pairs.select("ids", "vectors", "query_ids", "queries", "least").mapInArrow(search, output)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
