@@ -54,7 +54,8 @@ def pack_group(tokens: list[np.ndarray], capacity: int) -> list[tuple[int, int,
     Whole sequences are cut from the front of long documents.  The rests are
     packed first-fit decreasing.  The emptiest sequences, as many as it takes,
     are taken apart again and their documents cut to fill the room left in the
-    others; what then remains is cut into sequences whose length is a power of two.
+    others, unless that is under a hundredth of a sequence; what then remains is
+    cut into sequences whose length is a power of two.
     """
     pieces, rests, sequence = [], [], 0
     for k, ids in enumerate(tokens):
@@ -69,16 +70,17 @@ def pack_group(tokens: list[np.ndarray], capacity: int) -> list[tuple[int, int,
     used = [0] * (max((b for b, _ in places), default=-1) + 1)
     for (_, _, length), (b, _) in zip(rests, places):
         used[b] += length
-    gap, taken, apart = len(used) * capacity - sum(used), 0, set()
+    wide = [u if 100 * (capacity - u) > capacity else capacity for u in used]
+    gap, taken, apart = len(used) * capacity - sum(wide), 0, set()
     for b in sorted(range(len(used)), key=used.__getitem__):
         if taken >= gap:
             break
         apart.add(b)
-        taken, gap = taken + used[b], gap - capacity + used[b]
+        taken, gap = taken + used[b], gap - capacity + wide[b]
     loose = [r for r, (b, _) in zip(rests, places) if b in apart]
     pieces += [(*r, sequence + b, at) for r, (b, at) in zip(rests, places) if b not in apart]
     # Widest gaps first, so that documents are cut into few pieces.
-    holes = sorted(((sequence + b, u, capacity - u) for b, u in enumerate(used) if b not in apart and u < capacity),
+    holes = sorted(((sequence + b, u, capacity - u) for b, u in enumerate(used) if b not in apart and 100 * (capacity - u) > capacity),
                    key=lambda h: -h[2])
     sequence += len(used)
     left = sum(r[2] for r in loose) - sum(h[2] for h in holes)

@@ -28,7 +28,7 @@ class WordTokens(dict):
     its own.  Strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 800_000):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
