@@ -66,12 +66,14 @@ def least_matches(threshold: float) -> int:
 def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Those pairs ``a, b`` whose full shingle sets are similar enough."""
 
-    @F.pandas_udf("boolean")
-    def similar(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("boolean")
+    def similar(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         words, percent = WordHashes(), round(threshold * 100, 6)
-        for left, right in parts:
-            yield pd.Series([100 * common >= percent * union
-                             for common, union in pair_overlaps(left, right, words, width)], dtype=bool)
+        for pair in parts:
+            # One text at a time leaves Arrow's buffers, so long texts are not all held twice.
+            left, right = ((text.as_py() for text in side) for side in pair)
+            yield pa.array([100 * common >= percent * union
+                            for common, union in pair_overlaps(left, right, words, width)], pa.bool_())
 
     needed = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"),
                     "texts")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ratewise.llm.common import stored
@@ -129,11 +130,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def toxicity_score(model: ToxicityModel, text: str | Column = "text") -> Column:
     """Score of a whole text, 0 to 1; null and empty texts get the score of a text without evidence."""
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = KnownWords(LexiconAutomaton(model.stems))
         for texts in parts:
-            yield pd.Series([model.score(words.hits((text or "").lower())) for text in texts], dtype=float)
+            yield pa.array([model.score(words.hits((text.as_py() or "").lower())) for text in texts], pa.float64())
 
     return score(text)
 
