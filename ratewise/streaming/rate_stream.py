@@ -12,7 +12,7 @@ in the query's checkpoint location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import meetings, rates
@@ -67,33 +67,30 @@ MONTHLY_COLUMNS = ["series_id", "periodo_mes", "meta_acumulada_mes", "selic_acum
 def run_monthly_stream(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
                        rate_series: DataFrame, economies: DataFrame, holiday_calendars: DataFrame,
                        max_files_per_trigger: int | None = None) -> None:
-    """Recompute the series touched by each batch from their newest file in it.
+    """Recompute the series that each batch touches from all their lines so far.
 
-    Every row written carries the file it came from; the current table keeps
-    each series' rows from its newest file, so a late or re-fetched file
-    revises months already emitted.
+    A batch may hold part of a decision file, so its lines are stored first;
+    each touched series is then worked out anew from its newest stored file.
+    Its rows in the latest batch that touched it are the current ones.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        latest = rate_lines.keep_latest_file(batch)
-        tags = latest.groupBy("series_id").agg(F.first("file_name").alias("source_file"),
-                                               F.max("fetched_at").alias("fetched_at"))
-        typed, bad = rate_lines.rate_history_ingest_frames(latest, latest_only=False)
+        _write_epoch(batch, f"{store}/lines", epoch_id)
+        stored = spark.read.schema(batch.schema.add("epoch", "long")).parquet(f"{store}/lines")
+        touched = stored.where(F.col("epoch") == epoch_id).select("series_id").distinct()
+        lines = stored.where(F.col("epoch") <= epoch_id).drop("epoch").join(touched, "series_id", "left_semi")
+        typed, bad = rate_lines.rate_history_ingest_frames(rate_lines.keep_latest_file(lines), latest_only=False)
         _write_epoch(bad, f"{store}/quarantine", epoch_id)
         info = rates.effective_decisions_frame(typed.select(*rates.INGEST_COLUMNS), rate_series,
                                                economies, with_series_info=True)
         monthly = rates.monthly_compounding_frame(rates.monthly_factors_frame(info, holiday_calendars))
-        _write_epoch(monthly.join(tags, "series_id"), f"{store}/monthly", epoch_id)
-        _write_epoch(tags, f"{store}/files", epoch_id)
+        _write_epoch(monthly, f"{store}/monthly", epoch_id)
+        _write_epoch(touched, f"{store}/touched", epoch_id)
 
     _run(spark, source_dir, checkpoint, handle, max_files_per_trigger)
 
 
 def current_monthly(spark: SparkSession, store: str) -> DataFrame:
-    """Monthly compounded rates from each series' newest processed file."""
-    files = spark.read.parquet(f"{store}/files").drop("epoch")
-    newest = files.groupBy("series_id").agg(
-        F.max_by("source_file", F.struct("fetched_at", "source_file")).alias("source_file"))
-    rows = spark.read.parquet(f"{store}/monthly").drop("epoch")
-    rows = rows.join(newest, ["series_id", "source_file"], "left_semi")
-    w = Window.partitionBy("series_id", "periodo_mes").orderBy(F.col("fetched_at").desc())
-    return (rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*MONTHLY_COLUMNS))
+    """Monthly compounded rates of each series as of the last batch that touched it."""
+    last = spark.read.parquet(f"{store}/touched").groupBy("series_id").agg(F.max("epoch").alias("epoch"))
+    return (spark.read.parquet(f"{store}/monthly").join(last, ["series_id", "epoch"], "left_semi")
+            .select(*MONTHLY_COLUMNS))
