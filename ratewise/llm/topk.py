@@ -151,7 +151,8 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 10, id_col: str =
     # Every block of vectors meets every block of queries once; both are whole matrices.
     numbers = [r.query_block for r in asked.select("query_block").collect()]
     deals = min(SPREAD, found.count())
-    parts = max(1, len(numbers) * deals)
+    # A few tasks for each core: many small blocks need not be a task each.
+    parts = max(1, min(len(numbers) * deals, 4 * spark.sparkContext.defaultParallelism))
     pairs = (found.withColumn("query_block", F.explode(F.lit(numbers).cast("array<long>")))
              .withColumn("deal", F.pmod(F.xxhash64("block"), F.lit(deals))).repartition(parts, "query_block", "deal")
              .join(asked.join(first, "query_block").withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
