@@ -62,7 +62,9 @@ def type_decision_cells(lines: DataFrame) -> DataFrame:
 
     ``error`` is null for a good line.  Blank lines must be removed first.
     Typing runs in stages (clean, split, parse, check) so that every regex
-    and date parse is evaluated once per cell.
+    and date parse is evaluated once per cell.  The result leaves through a
+    generator, which keeps later filters on ``error`` from repeating the
+    parsing below it.
     """
     keep = [c for c in lines.columns if c not in RATE_CELLS]
     clean = {f"_{c}": tx.clean_cell(c) for c in ["reuniao_data", "reuniao_vies", *DECIMAL_CELLS]}
@@ -87,7 +89,8 @@ def type_decision_cells(lines: DataFrame) -> DataFrame:
               ("vigencia_fim", "_end"), *[(c, f"_{c}") for c in DECIMAL_CELLS]]
     error = F.coalesce(*[F.when(F.col(raw).isNotNull() & F.col(out).isNull(),
                                 F.lit(f"unparseable {out}")) for out, raw in checks])
-    return parsed.withColumn("error", error)
+    typed = F.struct(*TYPED_COLUMNS, error.alias("error"))
+    return parsed.select(*keep, F.inline(F.array(typed)))
 
 
 def ingest_lines(lines: DataFrame, id_cols: list[str]) -> tuple[DataFrame, DataFrame]:
