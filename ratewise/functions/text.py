@@ -56,6 +56,14 @@ def dmy_from_clean(t) -> Column:
     return F.try_to_date(whole, "d/M/yyyy")
 
 
+def named_month_date(c, months: list[str]) -> Column:
+    """Parse ``06/fev/1951``, the month being one of twelve names; anything else gives null."""
+    part = F.split(F.lower(trim_space(c)), "/")
+    month = F.array_position(F.array(*[F.lit(m) for m in months]), F.get(part, F.lit(1)))
+    return F.when(F.size(part) == 3, F.try_to_date(
+        F.concat_ws("/", F.get(part, F.lit(0)), month.cast("string"), F.get(part, F.lit(2))), "d/M/yyyy"))
+
+
 def decimal_is_bad(c) -> Column:
     t = clean_cell(c)
     return t.isNotNull() & ~t.rlike(DECIMAL_PATTERN)

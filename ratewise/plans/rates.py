@@ -71,7 +71,7 @@ def effective_decisions_frame(typed: DataFrame, rate_series: DataFrame,
         "series_id", F.col("vigencia_inicio").alias("start_date"),
         F.col("reuniao_data").alias("meeting_date"), "row_no",
         F.when(before_target, F.lit(None).cast("double")).otherwise(F.col("meta_pctaa")).alias("target_pctaa"),
-        F.col("taxa_pctaa").alias("realised_pctaa"),
+        F.col("taxa_pctaa").alias("realised_pctaa"), F.col("taxa_pct").alias("published_pct"),
         F.when(before_target, F.col("meta_pctaa")).alias("band_floor"),
         F.when(before_target, F.col("tban_pctam")).alias("band_ceiling"),
         F.when(before_target, F.when(F.col("vigencia_inicio") < F.col("band_annual_since"), "month")

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..functions.dates import weekday_count
+from .html import table_records
 from .schemas import HOLIDAY_COLUMNS
 
+# Month names of published holiday pages, January first.
+PAGE_MONTHS = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez"]
+
 
 def holiday_cells(calendars: DataFrame) -> DataFrame:
     """``(calendar_id, holiday, holiday_date)`` for every non-null cell."""
@@ -81,3 +85,18 @@ def business_day_calendar(calendars: DataFrame, first_month: str = "1990-01",
     out = out.withColumn("business_days", (F.col("weekdays") - F.col("holidays")).cast("int"))
     w = Window.partitionBy("calendar_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return out.withColumn("cum_business_days", F.sum("business_days").over(w).cast("bigint"))
+
+
+def movable_holidays(pages: DataFrame) -> DataFrame:
+    """``(calendar_id, holiday, holiday_date)`` from pages that list movable holidays by year.
+
+    ``pages`` holds ``calendar_id`` and ``html``.  The table's first row names
+    the columns, its first column numbers the rows, and dates spell the month.
+    The day before each carnival is a holiday of its own.
+    """
+    cells = table_records(pages, "calendar_id").where("column_no > 0")
+    listed = cells.select("calendar_id", F.col("column_name").alias("holiday"),
+                          tx.named_month_date("value", PAGE_MONTHS).alias("holiday_date")).where("holiday_date is not null")
+    eve = listed.where(F.col("holiday") == "Carnaval").select(
+        "calendar_id", F.lit("Pré Carnaval").alias("holiday"), F.date_sub("holiday_date", 1).alias("holiday_date"))
+    return listed.union(eve).distinct()

@@ -29,21 +29,16 @@ def keep_data_lines(lines: DataFrame, max_nulls: int = 1) -> DataFrame:
     return lines.where(nulls <= max_nulls)
 
 
-def typed_monthly_prices(lines: DataFrame, month_labels: DataFrame,
-                         order_key: str = "file_name", position: str = "row_no",
-                         prefer: list[str] | None = None) -> DataFrame:
-    """Typed monthly rows, one per index and month.
+def dated_price_lines(lines: DataFrame, month_labels: DataFrame, order_key: str = "file_name",
+                      position: str = "row_no", prefer: list[str] | None = None) -> DataFrame:
+    """Data lines with their year and month number, null where a line has none.
 
     ``lines`` holds ``index_id, economy, <order_key>, <position>`` and the
     eight cells; ``month_labels`` is ``(economy, month_labels)``, broadcast as
     a fixed reference table.  The year fill runs in a window partitioned by
     ``index_id`` (a sheet is a few hundred lines), carrying the file along so
-    a year never crosses into another file.  The de-duplication that follows
-    reuses that partitioning, so downstream per-index windows need no
-    further shuffle.  When two lines give one index and month, the greatest
-    ``prefer`` tuple wins (default: file, then position).
+    a year never crosses into another file.
     """
-    prefer = prefer or [order_key, position]
     kept = keep_data_lines(lines)
     w = (Window.partitionBy("index_id").orderBy(order_key, position)
          .rowsBetween(Window.unboundedPreceding, 0))
@@ -53,12 +48,34 @@ def typed_monthly_prices(lines: DataFrame, month_labels: DataFrame,
         "ano_filled",
         F.when(last_year.getField("f") == F.col(order_key), last_year.getField("a")))
     labels = F.broadcast(month_labels.select("economy", "month_labels"))
-    typed = filled.join(labels, "economy", "left").select(
-        "index_id", *dict.fromkeys([order_key, position, *prefer]),
+    return filled.join(labels, "economy", "left").select(
+        "index_id", *dict.fromkeys([order_key, position, *(prefer or [])]),
         F.trim("ano_filled").try_cast("int").alias("ano"),
         F.trim("mes").alias("mes"),
         tx.lookup_position(F.col("month_labels"), "mes").alias("mes_num"),
         *[tx.clean_cell(c).alias(c) for c in VALUE_CELLS])
+
+
+def rejected_price_lines(lines: DataFrame, month_labels: DataFrame, order_key: str = "file_name",
+                         position: str = "row_no") -> DataFrame:
+    """Data lines without a year or a known month: ``(index_id, file, position, reason)``."""
+    dated = dated_price_lines(lines, month_labels, order_key, position)
+    reason = F.when(F.col("ano").isNull(), "ano").when(F.col("mes_num").isNull(), "mes")
+    return dated.select("index_id", order_key, position, reason.alias("reason")).where("reason is not null")
+
+
+def typed_monthly_prices(lines: DataFrame, month_labels: DataFrame,
+                         order_key: str = "file_name", position: str = "row_no",
+                         prefer: list[str] | None = None) -> DataFrame:
+    """Typed monthly rows, one per index and month.
+
+    The de-duplication reuses the partitioning by ``index_id`` of
+    ``dated_price_lines``, so downstream per-index windows need no further
+    shuffle.  When two lines give one index and month, the greatest
+    ``prefer`` tuple wins (default: file, then position).
+    """
+    prefer = prefer or [order_key, position]
+    typed = dated_price_lines(lines, month_labels, order_key, position, prefer)
     typed = typed.withColumns({c: tx.decimal_from_clean(c) for c in VALUE_CELLS})
     typed = typed.where(F.col("ano").isNotNull() & F.col("mes_num").isNotNull())
     typed = typed.withColumn("periodo_mes", F.make_date("ano", "mes_num", F.lit(1)))

@@ -20,21 +20,26 @@ TYPED_COLUMNS = ["reuniao_num", "reuniao_data", "reuniao_vies", "vigencia_inicio
 DECIMAL_CELLS = ["meta_pctaa", "tban_pctam", "taxa_pct", "taxa_pctaa"]
 
 
-def read_decision_files(spark: SparkSession, path: str) -> DataFrame:
+def read_decision_files(spark: SparkSession, path: str, folder_keys: dict[str, str] | None = None) -> DataFrame:
     """Read headerless decision files into ``(file_name, row_no, cells...)``.
 
+    ``folder_keys`` names columns, with their types, that stand in folder
+    names such as ``page_id=7``; they come first in the result.
+
     Each file is read whole so that line positions are exact; a decision
     file is one series' history, a few hundred lines.  Blank lines keep
     their position but are dropped later as all-null lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    keys = folder_keys or {}
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"value": "string", **keys}.items())
+    files = spark.read.schema(schema).text(path, wholetext=True).select(
+        *keys, F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("row_no", "line"))
+        *keys, "file_name",
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("row_no", "line"))
     cells = F.split("line", "\t")
     return lines.select(
-        "file_name", F.col("row_no").cast("int"),
+        *keys, "file_name", F.col("row_no").cast("int"),
         *[F.nullif(F.get(cells, i), F.lit("")).alias(c) for i, c in enumerate(RATE_CELLS)])
 
 

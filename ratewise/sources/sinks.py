@@ -19,6 +19,12 @@ def write_lines_by(df: DataFrame, path: str, group: str, order: str, line: str =
     return path
 
 
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path`` and return it as stored, so later steps start from its files."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     df.write.mode(mode).parquet(path)
     return path

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
 
@@ -33,3 +34,21 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def read_delimited(spark: SparkSession, path: str, types: dict[str, str], sep: str = "\t") -> tuple[DataFrame | None, list[str]]:
+    """Read delimited text with a header under declared types, or say why it cannot be.
+
+    Columns are found by name.  An empty field is null.  A missing column, or
+    a field that does not fit its type, makes the first result None and gives
+    one line in the second.  Month columns (``month``) hold ``yyyy-MM``.
+    """
+    text = spark.read.option("header", True).option("sep", sep).csv(path)
+    missing = [name for name in types if name not in text.columns]
+    if missing:
+        return None, [f"{path}: no column {name}" for name in missing]
+    typed = {name: F.try_to_date(F.col(name), "yyyy-MM") if kind == "month" else F.col(name).try_cast(kind)
+             for name, kind in types.items()}
+    unreadable = text.agg(*[F.count_if(F.col(name).isNotNull() & value.isNull()).alias(name) for name, value in typed.items()]).first()
+    problems = [f"{path}: {count} unreadable fields in {name}" for name, count in unreadable.asDict().items() if count]
+    return (None, problems) if problems else (text.select(*[value.alias(name) for name, value in typed.items()]), [])
