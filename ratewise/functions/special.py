@@ -24,15 +24,6 @@ def _call(cls: str, method: str, *args: Column) -> Column:
     return F.java_method(F.lit(cls), F.lit(method), *[a.cast("double") for a in args]).cast("double")
 
 
-def normal_pdf(x) -> Column:
-    z = _col(x)
-    return F.exp(-0.5 * z * z) / math.sqrt(2.0 * math.pi)
-
-
-def normal_cdf(x) -> Column:
-    return 0.5 * (1.0 + _call(_ERF, "erf", _col(x) / math.sqrt(2.0)))
-
-
 def normal_ppf(p) -> Column:
     """Standard normal quantile of ``p`` in (0, 1)."""
     return math.sqrt(2.0) * _call(_ERF, "erfInv", 2.0 * _col(p) - 1.0)

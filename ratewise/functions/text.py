@@ -1,7 +1,6 @@
 """Parsing raw text cells into typed values.
 
-Each parser returns the typed value; ``*_is_bad`` companions tell whether a
-non-empty cell failed to parse, which drives quarantine.
+Each parser returns the typed value, or null where a cell does not fit.
 """
 
 from __future__ import annotations
@@ -64,36 +63,11 @@ def named_month_date(c, months: list[str]) -> Column:
         F.concat_ws("/", F.get(part, F.lit(0)), month.cast("string"), F.get(part, F.lit(2))), "d/M/yyyy"))
 
 
-def decimal_is_bad(c) -> Column:
-    t = clean_cell(c)
-    return t.isNotNull() & ~t.rlike(DECIMAL_PATTERN)
-
-
-def parse_dmy(c) -> Column:
-    """Day-first ``d/M/yyyy`` text to a date; impossible dates give null."""
-    t = clean_cell(c)
-    return F.when(t.rlike(DMY_PATTERN), F.try_to_date(t, "d/M/yyyy"))
-
-
-def dmy_is_bad(c) -> Column:
-    t = clean_cell(c)
-    return t.isNotNull() & parse_dmy(t).isNull()
-
-
 def parse_iso_date(c) -> Column:
     t = F.trim(_col(c))
     return F.when(t.rlike(ISO_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def validity_parts(c) -> tuple[Column, Column]:
-    """Split ``start - end`` at the first hyphen; ``start -`` gives a null end."""
-    t = F.trim(_col(c))
-    has_hyphen = t.contains("-")
-    start = F.when(has_hyphen, F.trim(F.regexp_extract(t, r"^([^-]*)-", 1))).otherwise(t)
-    end = F.when(has_hyphen, F.trim(F.regexp_extract(t, r"^[^-]*-(.*)$", 1)))
-    return F.nullif(start, F.lit("")), F.nullif(end, F.lit(""))
-
-
 def lookup_position(labels: Column, value) -> Column:
     """1-based position of the trimmed value in an array of labels, else null."""
     pos = F.array_position(labels, F.trim(_col(value)))

@@ -23,8 +23,3 @@ def piece_factor(rate_pctaa: str, n_days: str, basis: str) -> Column:
 def factor_to_pct(factor) -> Column:
     f = F.col(factor) if isinstance(factor, str) else factor
     return (f - 1.0) * 100.0
-
-
-def pct_to_factor(pct) -> Column:
-    p = F.col(pct) if isinstance(pct, str) else pct
-    return F.lit(1.0) + p / 100.0

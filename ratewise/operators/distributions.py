@@ -168,14 +168,14 @@ def histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
              .when((guess < F.col("_bins") - 1) & (F.col("v") >= edge(guess + 1)), guess + 1)
              .otherwise(guess))
     v = v.withColumn("bin", fixed)
-    counts = v.groupBy(*keys, "bin").agg(F.count("v").alias("count"))
-    grid = (v.groupBy(*keys).agg(F.first("_min").alias("_min"), F.first("_max").alias("_max"),
-                                 F.first("_bins").alias("_bins"))
-            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("_bins") - 1))))
+    counts = v.groupBy(*keys, F.col("bin").alias("_filled")).agg(
+        F.count("v").alias("_count"), *[F.first(c).alias(c) for c in ("_min", "_max", "_bins")])
+    # The smallest value fills bin 0; every filled bin also gives the empty ones up to the next.
+    following = F.coalesce(F.lead("_filled").over(Window.partitionBy(*keys).orderBy("_filled")), F.col("_bins"))
+    grid = counts.withColumn("_next", following).withColumn("bin", F.explode(F.sequence("_filled", F.col("_next") - 1)))
     step = (F.col("_max") - F.col("_min")) / F.col("_bins")
-    grid = grid.select(*keys, F.col("bin").cast("int").alias("bin"),
+    return grid.select(*keys, F.col("bin").cast("int").alias("bin"),
                        (F.col("_min") + F.col("bin") * step).alias("lower"),
                        F.when(F.col("bin") == F.col("_bins") - 1, F.col("_max"))
-                       .otherwise(F.col("_min") + (F.col("bin") + 1) * step).alias("upper"))
-    return (grid.join(counts, [*keys, "bin"], "left")
-            .select(*keys, "bin", "lower", "upper", F.coalesce("count", F.lit(0)).alias("count")))
+                       .otherwise(F.col("_min") + (F.col("bin") + 1) * step).alias("upper"),
+                       F.when(F.col("bin") == F.col("_filled"), F.col("_count")).otherwise(0).alias("count"))

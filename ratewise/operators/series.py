@@ -38,16 +38,6 @@ def shift(df: DataFrame, keys: list[str], order, value: str, k: int, name: str)
     return df.withColumn(name, col)
 
 
-def forward_fill(df: DataFrame, keys: list[str], order, value: str, name: str | None = None) -> DataFrame:
-    """Carry the last non-null value down the rows of each key."""
-    f = _w(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name or value, F.last(value, ignorenulls=True).over(f))
-
-
-def row_position(df: DataFrame, keys: list[str], order, name: str = "t", base: int = 0) -> DataFrame:
-    return df.withColumn(name, (F.row_number().over(_w(keys, order)) - 1 + base).cast("int"))
-
-
 def trailing_product_pct(df: DataFrame, keys: list[str], order, pct: str, n: int, name: str) -> DataFrame:
     """Compound ``n`` trailing percentages: (prod(1 + x/100) - 1) x 100.
 

@@ -17,10 +17,6 @@ from . import prices, rates
 
 MONTHLY_COLUMNS = ["series_id", "periodo_mes", "mes", "ano", "decada",
                    "meta_acumulada_mes", "selic_acumulada_mes", "ipca_mes"]
-ANNUAL_COLUMNS = ["series_id", "ano", "decada", "meta_acumulada_ano",
-                  "selic_acumulada_ano", "ipca_acumulado_ano"]
-
-
 def _pairing(rate_series: DataFrame) -> DataFrame:
     return (rate_series.where(F.col("price_index_id").isNotNull())
             .select("series_id", F.col("price_index_id").alias("index_id")))

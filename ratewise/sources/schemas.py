@@ -48,6 +48,3 @@ SCHEMAS = {
     "sheet_archives": _struct(("path", _S), ("index_id", _L), ("fetched_at", _TS),
                               ("content", T.BinaryType())),
 }
-
-# Headerless decision file: the eight cells, all text.
-RATE_TSV_SCHEMA = _struct(*[(c, _S) for c in RATE_CELLS])
