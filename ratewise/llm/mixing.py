@@ -1,57 +1,91 @@
 """Mixing sources to target weights with proportionate fair scheduling.
 
-Each source's documents form blocks of equal volume, and block k of a source
-with weight w may be served from slot floor(k / w) on and must be served by
-slot ceil((k + 1) / w).  Serving the earliest deadline among the released
-blocks keeps every source within one block of its share at every moment.
-
-Weights are whole numbers of slots in a cycle of fixed length, so the schedule
-repeats: one cycle is worked out once, and each block finds its slot from it
-by arithmetic.
+Each source's documents form blocks of equal volume.  A source gets slots in
+proportion to its weight over the volume of its blocks, so one with little text
+comes up no more often than its weight says.  Block k of a source with share w
+of the slots may be served from slot floor(k / w) on and must be served by slot
+ceil((k + 1) / w).  Serving the earliest deadline among the released blocks
+keeps every source within one block of its share at every moment, however long
+the mixture is.
+
+Each slot depends on the one before, so a single task deals them out.  It holds
+one entry per source and makes one row per block; documents never pass through it.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ratewise.llm.common import stored
 from ratewise.sources.tables import read_table
 
-CYCLE = 4096
 BUCKETS = 1024
 BLOCK_CHARS = 8192
+SERVED_ROWS = 65536
 
 
-def slots_per_cycle(weights: list[float], cycle: int = CYCLE) -> list[int]:
-    """Whole slots for each weight, at least one each, that add up to ``cycle``."""
-    total = math.fsum(weights)
-    exact = [w / total * (cycle - len(weights)) for w in weights]
-    slots = [int(x) for x in exact]
-    for k in sorted(range(len(weights)), key=lambda k: slots[k] - exact[k])[:cycle - len(weights) - sum(slots)]:
-        slots[k] += 1
-    return [s + 1 for s in slots]
+def fair_turns(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """Source and block served in each slot, until every source has had its first ``blocks``.
 
-
-def fair_cycle(slots: list[int]) -> list[tuple[int, int]]:
-    """Source and block served in each slot of one cycle, earliest deadline first."""
-    cycle = sum(slots)
-    waiting = [(0, -(-cycle // n), k, 0) for k, n in enumerate(slots)]
+    Weights become whole numbers of 62 bits, so that no rounding adds up on the way.
+    """
+    largest = max(weights, default=1)
+    parts = [max(1, int(w / largest * (1 << 62))) for w in weights]
+    whole, unfinished = sum(parts), len(parts)
+    waiting = [(0, -(-whole // part), k, 0) for k, part in enumerate(parts)]
     heapq.heapify(waiting)
     released: list[tuple[int, int, int]] = []
-    served = []
-    for now in range(cycle):
+    now = 0
+    while unfinished:
         while waiting and waiting[0][0] <= now:
             _, deadline, source, block = heapq.heappop(waiting)
             heapq.heappush(released, (deadline, source, block))
-        deadline, source, block = heapq.heappop(released)
-        served.append((source, block))
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * cycle // slots[source],
-                                     -(-(block + 2) * cycle // slots[source]), source, block + 1))
-    return served
+        _, source, block = heapq.heappop(released)
+        yield source, block
+        now += 1
+        block += 1
+        unfinished -= block == blocks[source]
+        heapq.heappush(waiting, (block * whole // parts[source], -(-(block + 1) * whole // parts[source]), source, block))
+
+
+def served_slots(shares: DataFrame) -> DataFrame:
+    """Per served block: ``place, turn, slot``, from ``place, name, blocks, rate``."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, blocks, rates = [], [], []
+        for batch in batches:
+            for column, values in zip(batch.columns, (places, blocks, rates)):
+                values += column.to_pylist()
+        turns, slot = fair_turns(rates, blocks), 0
+        while served := list(islice(turns, SERVED_ROWS)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([places[k] for k, _ in served], pa.int64()), pa.array([turn for _, turn in served], pa.int64()),
+                 pa.array(range(slot, slot + len(served)), pa.int64())], ["place", "turn", "slot"])
+            slot += len(served)
+
+    return (shares.coalesce(1).sortWithinPartitions("name", "place").select("place", "blocks", "rate")
+            .mapInArrow(serve, "place long, turn long, slot long"))
+
+
+def source_places(volumes: DataFrame, weights: dict[str | None, float] | None, power: float) -> DataFrame:
+    """Per source: ``source, chars, place, weight``; sources that ``weights`` leaves out share place -1."""
+    place = F.monotonically_increasing_id()
+    if weights is None:
+        return volumes.select("source", "chars", place.alias("place"), F.pow("chars", F.lit(power)).alias("weight"))
+    if not all(0 < w < float("inf") for w in weights.values()):
+        raise ValueError("weights must be positive and finite: a source without a share would never be served")
+    given = volumes.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "known string, given double")
+    known = stored(volumes.join(given, F.col("source").eqNullSafe(F.col("known")), "left").drop("known"), "weighted")
+    # The sources named keep their joint share of the text and divide it by their weights.
+    named = known.where("given is not null").agg(F.sum("chars").alias("chars"), F.sum("given").alias("given")).first()
+    scale = named.chars / named.given if named.given else 1.0
+    return known.select("source", "chars", F.when(F.col("given").isNull(), F.lit(-1)).otherwise(place).alias("place"),
+                        F.coalesce(F.col("given") * scale, F.col("chars")).alias("weight"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, power: float = 0.9,
@@ -61,67 +95,44 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     ``weights`` gives the target share of each source's text volume; by default
     a source's share is its own volume to the ``power``, which lifts small
-    sources.  Sources that ``weights`` leaves out, and all beyond the largest
-    thousand, share one more place at their joint volume, so every document
-    takes part.  The mixture ends when the last source has been through once.
-    Until then sources above their natural share start again: their documents
-    come up in several epochs, and none is left out.
+    sources.  Sources that ``weights`` leaves out share one more place at their
+    joint volume, so every document takes part.  The mixture ends when the last
+    source has been through once.  Until then sources above their natural share
+    start again: their documents come up in several epochs, and none is left
+    out.
 
     A null source is a source of its own.  Null and empty texts count one
     character.  Rows that repeat id and text are rows of their own.  Within a
     source the order is random but fixed by ``seed``.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                F.greatest(F.length(text_col), F.lit(1)).cast("long").alias("chars"),
                                F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"))
                    .withColumn("bucket", F.pmod(F.shiftright("draw", 20), F.lit(BUCKETS))), "sized")
     volumes = sized.groupBy("source").agg(F.sum("chars").alias("chars"))
-    largest = {r.source: r.chars for r in volumes.orderBy(F.desc("chars"), "source").limit(1000).collect()}
-    if not largest:
-        return sized.select("doc_id", "source", F.lit(0).cast("long").alias("epoch"),
-                            F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"))
-    own = [s for s in largest if weights is None or s in weights]
-    whole = sized.agg(F.sum("chars")).first()[0]
-    rest = whole - sum(largest[s] for s in own)
-    volume = [largest[s] for s in own] + [rest] * (rest > 0)
-    if weights is None:
-        target = [v ** power for v in volume]
-    else:
-        given = math.fsum(weights[s] for s in own)
-        target = [weights[s] / given * (whole - rest) / whole for s in own] + [rest / whole] * (rest > 0)
-
-    slots = slots_per_cycle(target)
-    cycle = fair_cycle(slots)
-    turns = [[] for _ in slots]
-    for slot, (source, _) in enumerate(cycle):
-        turns[source].append(slot)
-    blocks = [-(-v // block_chars) for v in volume]
-    end = max((b - 1) // n * CYCLE + turn[(b - 1) % n] + 1 for b, n, turn in zip(blocks, slots, turns))
-    plan = spark.createDataFrame(
-        [(own[k] if k < len(own) else None, k, turns[k], blocks[k]) for k in range(len(slots))],
-        "source string, place int, turns array<int>, blocks long")
+    places = stored(source_places(volumes, weights, power), "places")
+    blocks = F.ceil(F.col("volume") / block_chars)
+    shares = stored(places.groupBy("place").agg(F.min("source").alias("name"), F.sum("chars").alias("volume"),
+                                                F.sum("weight").alias("weight"))
+                    .withColumn("blocks", blocks).withColumn("rate", F.col("weight") * F.col("blocks") / F.col("volume")), "shares")
+    slots = stored(served_slots(shares), "slots")
+    turns = slots.groupBy("place").agg(F.count(F.lit(1)).alias("turns"))
+    plan = stored(places.select(F.col("source").alias("known"), "place")
+                  .join(shares.select("place", "volume", "blocks"), "place").join(turns, "place"), "plan")
 
     # The place in its source's order: volume before the document's bucket, then within it.
-    named = plan.where(F.col("place") < len(own)).select("source", "place")
-    placed = (sized.join(F.broadcast(named.withColumnRenamed("source", "known")),
-                         F.col("source").eqNullSafe(F.col("known")), "left")
-              .withColumn("place", F.coalesce("place", F.lit(len(own)))).drop("known"))
+    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("known"))).drop("known")
     before = (placed.groupBy("place", "bucket").agg(F.sum("chars").alias("inside"))
               .withColumn("before", F.sum("inside").over(Window.partitionBy("place").orderBy("bucket")) - F.col("inside"))
               .select("place", "bucket", "before"))
     within = Window.partitionBy("place", "bucket").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = (placed.withColumn("within", F.coalesce(F.sum("chars").over(within), F.lit(0)))
-               .join(before, ["place", "bucket"])
-               .withColumn("block", F.floor((F.col("before") + F.col("within")) / block_chars)))
-    turn = F.col("block") + F.col("epoch") * F.col("blocks")
-    per_cycle = F.size("turns")
-    slot = F.floor(turn / per_cycle) * CYCLE + F.get("turns", (turn % per_cycle).cast("int"))
-    most = F.floor(F.lit(end) / CYCLE + 1) * per_cycle / F.col("blocks")
-    return (ordered.join(F.broadcast(plan.drop("source")), "place")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(most).cast("long"))))
-            .withColumn("slot", slot).where(F.col("slot") < end)
-            .select("doc_id", "source", "epoch", "block", "slot"))
+    start = F.col("before") + F.coalesce("within", F.lit(0))
+    ordered = (placed.withColumn("within", F.sum("chars").over(within)).join(before, ["place", "bucket"])
+               .withColumn("block", F.floor(start * F.col("blocks").cast("double") / F.col("volume"))))
+    last = F.floor((F.col("turns") - 1 - F.col("block")) / F.col("blocks"))
+    return (ordered.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn("turn", F.col("epoch") * F.col("blocks") + F.col("block"))
+            .join(slots, ["place", "turn"]).select("doc_id", "source", "epoch", "block", "slot"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

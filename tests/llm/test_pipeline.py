@@ -50,17 +50,25 @@ def test_archives_of_an_empty_table(spark, small_root):
     assert warc.read_captures(spark, path).count() == 0
 
 
-def test_fair_schedule_stays_within_one_block():
+def test_fair_schedule_stays_within_one_block_of_the_weights():
     rng = random.Random(3)
     for _ in range(20):
-        slots = mixing.slots_per_cycle([rng.random() ** 3 + 1e-6 for _ in range(rng.randint(1, 40))], 512)
-        assert sum(slots) == 512 and min(slots) >= 1
-        served = [0] * len(slots)
-        for now, (source, block) in enumerate(mixing.fair_cycle(slots), 1):
+        weights = [rng.random() ** 3 + 1e-3 for _ in range(rng.randint(1, 40))]
+        blocks = [rng.randint(1, 1 + int(3000 * w)) for w in weights]
+        served = [0] * len(weights)
+        for now, (source, block) in enumerate(mixing.fair_turns(weights, blocks), 1):
             assert block == served[source]
             served[source] += 1
-            assert all(abs(n - now * s / 512) < 1 for n, s in zip(served, slots))
-        assert served == slots
+            assert all(abs(n - now * w / sum(weights)) < 1 + 1e-6 for n, w in zip(served, weights))
+        assert all(n >= b for n, b in zip(served, blocks))
+
+
+def test_long_mixture_keeps_to_its_weights(spark):
+    docs = spark.range(60_001).selectExpr("id AS doc_id", "if(id = 0, 'tiny', 'large') AS source",
+                                          "repeat('w', if(id = 0, 30, 100)) AS text")
+    counts = {r.source: r["count"] for r in mixing.mix_sources(docs, block_chars=100).groupBy("source").count().collect()}
+    assert counts["large"] == 60_000
+    assert abs(counts["tiny"] - 6_000_000 * (30 / 6_000_000) ** 0.9 / 30) <= 1
 
 
 def test_mixture_holds_every_document_and_its_weights(spark):
