@@ -71,6 +71,15 @@ def test_long_mixture_keeps_to_its_weights(spark):
     assert abs(counts["tiny"] - 6_000_000 * (30 / 6_000_000) ** 0.9 / 30) <= 1
 
 
+def test_every_source_has_its_own_weight(spark):
+    docs = spark.range(1100).selectExpr("id AS doc_id", "concat('s', id) AS source", "repeat('w', if(id = 0, 10, 20)) AS text")
+    got = mixing.mix_sources(docs, {f"s{k}": 50.0 if k == 0 else 1.0 for k in range(1100)})
+    counts = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
+    assert len(counts) == 1100 and abs(counts["s0"] - 100) <= 1 and counts["s1"] == 1
+    with pytest.raises(ValueError):
+        mixing.mix_sources(docs, {"s0": 1.0, "s1": 0.0})
+
+
 def test_mixture_holds_every_document_and_its_weights(spark):
     rng = random.Random(5)
     rows = [(k, rng.choice(["a"] * 6 + ["b"] * 3 + [None]), "w" * rng.randint(0, 900), 3) for k in range(3000)]
