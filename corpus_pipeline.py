@@ -25,26 +25,51 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity_score(model) < 0.5)
 
 
-def without(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """Documents but those that a decision doesn't keep."""
-    return docs.join(decided.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a ``row_key`` of their own, the same each time they are read.
+
+    Ids can be null or repeat, so decisions are joined back on this key.  It
+    is made of the number of a row's file and its place there; documents
+    that don't come straight from Parquet files are stored first.
+    """
+    spark = docs.sparkSession
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or not plan.simpleString(1000).endswith("parquet"):
+        docs = stored(docs, "documents")
+    paths = sorted(r.file_path for r in docs.select(place[0]).distinct().collect())
+    files = spark.createDataFrame([(path, k) for k, path in enumerate(paths)], "file_path string, file long")
+    # One row per file: small enough to send to every executor.
+    return (docs.select(*docs.columns, *place).join(F.broadcast(files), "file_path")
+            .select(*docs.columns, (F.shiftleft("file", 40) + F.col("row_index")).alias("row_key")))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered documents but those whose ``row_key`` is among the dropped ones."""
+    return docs.join(dropped, "row_key", "left_anti").drop("row_key")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each distinct text."""
-    return without(docs, exact_duplicates(docs))
+    """One document of each distinct text, the one with the smallest id."""
+    rows = numbered(docs)
+    # A null id comes last, and the key decides between rows of one id.
+    decided = exact_duplicates(rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("row"),
+                                           "text"), id_col="row")
+    return without(rows, decided.where("not kept").select("doc_id.row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return without(docs, near_duplicates(docs, threshold=0.8))
+    rows = numbered(docs)
+    decided = near_duplicates(rows, id_col="row_key", threshold=0.8)
+    return without(rows, decided.where("not kept").select(F.col("doc_id").alias("row_key")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of every source as often as the mixture takes them, at least once."""
-    epochs = mix_sources(docs).groupBy("doc_id").agg(F.count(F.lit(1)).alias("epochs"))
-    repeated = docs.join(epochs, "doc_id").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs").cast("int"))))
-    return repeated.select(*docs.columns)
+    rows = numbered(docs)
+    turns = mix_sources(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"))
+    return rows.join(turns, "row_key").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -131,6 +131,19 @@ def test_stages_keep_clean_documents(spark, small_root):
     assert corpus_pipeline.pack(spark, mixed, small_root).select("doc_id").distinct().count() == docs.count()
 
 
+def test_stages_tell_rows_apart_by_more_than_their_id(spark, small_root):
+    one, two, three, four = (" ".join(f"{w}{k}" for k in range(30)) for w in "abcd")
+    rows = [(None, one), (None, one), (1, one), (2, two), (2, two), (2, three), (1, three), (None, four)]
+    docs = spark.createDataFrame([(k, "x", text) for k, text in rows], "doc_id long, source string, text string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, small_root).collect()
+        assert sorted(r.text for r in kept) == [one, two, three, four], stage
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.drop_copies(spark, docs, small_root).collect()} == {
+        (1, one), (2, two), (1, three), (None, four)}
+    mixed = corpus_pipeline.mix(spark, docs, small_root).collect()
+    assert collections.Counter((r.doc_id, r.text) for r in mixed) == collections.Counter(rows)
+
+
 def test_pipeline_of_odd_rows(spark, odd_root):
     packed = corpus_pipeline.run(spark, odd_root)
     assert packed.count() > 0 and packed.where("length <= 0 or length > 2048").count() == 0
