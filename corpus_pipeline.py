@@ -66,10 +66,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of every source as often as the mixture takes them, at least once."""
+    """Documents in the order of the mixture, as often as it takes them, at least once."""
     rows = numbered(docs)
-    turns = mix_sources(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"))
-    return rows.join(turns, "row_key").select(*docs.columns)
+    turns = mix_sources(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), F.col("slot").alias("mixture_slot"))
+    return (rows.join(turns, "row_key").repartitionByRange("mixture_slot")
+            .sortWithinPartitions("mixture_slot", "row_key").select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

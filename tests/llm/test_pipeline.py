@@ -144,6 +144,14 @@ def test_stages_tell_rows_apart_by_more_than_their_id(spark, small_root):
     assert collections.Counter((r.doc_id, r.text) for r in mixed) == collections.Counter(rows)
 
 
+def test_mixed_documents_come_in_the_order_of_the_mixture(spark, small_root):
+    docs = spark.range(60).selectExpr("id AS doc_id", "if(id < 40, 'a', 'b') AS source", "repeat('w', 8192) AS text")
+    order = [r.source for r in corpus_pipeline.mix(spark, docs, small_root).collect()]
+    share = 40 ** 0.9 / (40 ** 0.9 + 20 ** 0.9)
+    assert order.count("a") == 40 and order.count("b") >= 20
+    assert all(abs(order[:n].count("a") - n * share) < 1 for n in range(1, len(order) + 1))
+
+
 def test_pipeline_of_odd_rows(spark, odd_root):
     packed = corpus_pipeline.run(spark, odd_root)
     assert packed.count() > 0 and packed.where("length <= 0 or length > 2048").count() == 0
