@@ -1,15 +1,17 @@
 """Near duplicates by an inverted join over MinHash signature coordinates.
 
-Documents are posted under the values of their signature coordinates.  Rather
-than counting one list at a time, the lists of three neighbouring coordinates
-are intersected first, which skips documents that agree only by chance; the
-short lists that are left give the candidates.  A pair then has to agree on
-enough of all coordinates, and last on its full shingle sets.
+Every document is posted under the values of its signature coordinates.  A pair
+above the match threshold agrees on so many of them that it must meet among the
+rarest few of each side, whatever these are, so only that prefix is joined.
+Values that one document alone has are its rarest and need no list: a document
+with enough of them has no partner and is skipped.  Pairs that meet then have
+to agree on enough of all coordinates, and last on their full shingle sets.
 
 A list with thousands of near copies is never expanded into all of its pairs.
-First each member is compared with the smallest one alone.  What that links is
-one component and needs no further comparison; only members of different
-components in one list are compared after that, in blocks, on signatures.
+First each member is compared with one pivot of the list.  What that links is
+one component and needs no further comparison.  Where a list still holds
+several components, tasks compare their members on the full sets and return
+only the links that join two components.
 """
 
 from __future__ import annotations
@@ -25,16 +27,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.llm.common import stored
 from ratewise.llm.graph import components
-from ratewise.llm.shingles import MinHasher, WordHashes, pair_overlaps, run_keys, shingle_set
+from ratewise.llm.shingles import MinHasher, WordHashes, overlap, pair_overlaps, shingle_set
 from ratewise.sources.tables import read_table
 
 COORDINATES = 512
-RUNS, RUN_WIDTH = 24, 3
-BLOCK = 2048
+POSTED = 64
+PIVOTS = 4
+BLOCK, BLOCK_SHINGLES = 1024, 4_000_000
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Per row: size and digest of its shingle set, its run keys and one byte per coordinate."""
+    """Per row: size and digest of its shingle set, the coordinates to post and one byte per coordinate."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, hasher = WordHashes(), MinHasher(COORDINATES)
@@ -44,23 +47,40 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataF
                 shingles = shingle_set(text.as_py(), words, width)
                 if len(shingles):
                     full = hasher.signature(shingles)
-                    rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                                 run_keys(full, RUNS, RUN_WIDTH), ((full * np.uint32(0x9E3779B1)) >> 24).astype(np.uint8).tobytes()))
+                    rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), full[:POSTED].view(np.int32),
+                                 ((full * np.uint32(0x9E3779B1)) >> 24).astype(np.uint8).tobytes()))
                 else:
                     rows.append((0, None, None, None))
-            sizes, digests, runs, marks = zip(*rows) if rows else ((),) * 4
+            sizes, digests, values, marks = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(runs, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                ["doc_id", "n_shingles", "set_digest", "runs", "marks"])
+                 pa.array(values, pa.list_(pa.int32())), pa.array(marks, pa.binary())],
+                ["doc_id", "n_shingles", "set_digest", "coordinates", "marks"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_digest binary, runs array<long>, marks binary")
+        sign, "doc_id long, n_shingles long, set_digest binary, coordinates array<int>, marks binary")
 
 
-def least_matches(threshold: float) -> int:
-    """Coordinates on which a pair at the threshold agrees, less four standard deviations."""
-    return math.floor(COORDINATES * threshold - 4 * math.sqrt(COORDINATES * threshold * (1 - threshold)))
+def least_matches(threshold: float, coordinates: int = COORDINATES) -> int:
+    """How many of ``coordinates`` a pair at the threshold agrees on, less four standard deviations."""
+    return math.floor(coordinates * threshold - 4 * math.sqrt(coordinates * threshold * (1 - threshold)))
+
+
+def posting_lists(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``key, id`` of the lists in which all pairs above the match threshold meet.
+
+    Sorted from the rarest value on, a pair that misses at most ``prefix - 1``
+    coordinates has a common value within the first ``prefix`` of each side.
+    """
+    prefix = POSTED - least_matches(threshold, POSTED) + 1
+    postings = (nodes.select("id", F.posexplode("coordinates"))
+                .select("id", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col")).alias("key")))
+    common = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "common")
+    rarest = F.sort_array(F.collect_list(F.struct("holders", "key")))
+    first = (postings.join(common, "key").groupBy("id").agg(rarest.alias("lists"))
+             # Values that are not in these lists belong to this document alone and come before them.
+             .withColumn("room", prefix - POSTED + F.size("lists")).where("room > 0"))
+    return first.select("id", F.explode(F.slice("lists", F.lit(1), F.col("room"))).alias("list")).select("list.key", "id")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -95,37 +115,62 @@ def agreeing(pairs: DataFrame, marks: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(enough("marks_a", "marks_b")).select("a", "b")
 
 
+def set_column(texts: DataFrame, width: int) -> DataFrame:
+    """``id, shingles``: each text's sorted shingle hashes as 64-bit numbers."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words, width).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    return texts.select("id", "text").mapInArrow(build, "id long, shingles binary")
+
+
 def across_components(lists: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different components that share a list and agree on enough coordinates.
+    """Links between different components that share a list, confirmed on full shingle sets.
 
-    ``lists``: run, key, members, id, component, runs, marks.  A long list is
-    cut into blocks and each pair of blocks is one group, so no group holds more than
-    two blocks.  A pair comes from the first list that both share.
+    ``lists``: key, members, volume, id, component, keys, marks, shingles.  A
+    long list is cut into blocks and each pair of blocks is one group, so no
+    group holds more than two blocks.  A pair is compared in the list with the
+    smallest key that both share, and only while its components are not linked
+    yet, the most alike first.
     """
-    least = least_matches(threshold)
-    blocks = F.ceil(F.col("members") / BLOCK)
+    least, percent = least_matches(threshold), round(threshold * 100, 6)
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("volume") / BLOCK_SHINGLES))
     own = F.pmod(F.xxhash64("id"), blocks)
     dealt = (lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("run", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "id", "component", "runs", "marks"))
+             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", "id", "component", "keys", "marks", "shingles"))
 
     def compare(table: pa.Table) -> pa.Table:
-        run, low, high = (table.column(k)[0].as_py() for k in ("run", "low", "high"))
+        key, low, high = (table.column(k)[0].as_py() for k in ("key", "low", "high"))
         ids, labels, own = (table.column(k).to_numpy() for k in ("id", "component", "own"))
         marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        runs = np.array(table.column("runs").to_pylist(), np.int64)
-        found_a, found_b = [], []
-        right = np.nonzero(own == high)[0]
-        for k in np.nonzero(own == low)[0]:
-            near = right[(labels[right] != labels[k]) & ((ids[right] > ids[k]) if low == high else True)]
-            near = near[(marks[near] == marks[k]).sum(axis=1) >= least]
-            near = near[~(runs[near, :run] == runs[k, :run]).any(axis=1)]
-            found_a.append(np.minimum(ids[near], ids[k]))
-            found_b.append(np.maximum(ids[near], ids[k]))
-        return pa.table({"a": np.concatenate([*found_a, np.empty(0, np.int64)]).astype(np.int64),
-                         "b": np.concatenate([*found_b, np.empty(0, np.int64)]).astype(np.int64)})
-
-    return dealt.groupBy("run", "key", "low", "high").applyInArrow(compare, "a long, b long")
+        keys = [set(k) for k in table.column("keys").to_pylist()]
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        root, right, near = {int(c): int(c) for c in labels}, np.nonzero(own == high)[0], []
+
+        def top(label: int) -> int:
+            while root[label] != label:
+                root[label] = label = root[root[label]]
+            return label
+
+        for a in np.nonzero(own == low)[0]:
+            others = right[(labels[right] != labels[a]) & ((ids[right] > ids[a]) if low == high else True)]
+            same = (marks[others] == marks[a]).sum(axis=1)
+            near += [(-int(n), int(a), int(b)) for n, b in zip(same[same >= least], others[same >= least])]
+        links = []
+        for _, a, b in sorted(near):
+            one, two = top(int(labels[a])), top(int(labels[b]))
+            if one != two and min(keys[a] & keys[b]) == key:
+                common = overlap(sets[a], sets[b])
+                if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+                    root[one] = two
+                    links.append((int(ids[a]), int(ids[b])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return dealt.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -146,26 +191,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = stored(signatures(docs, id_col, text_col, width), "signatures")
     # Equal sets are one node: copies of one text never meet in a posting list.
     nodes = stored(signed.where("set_digest is not null and doc_id is not null").groupBy("set_digest")
-                   .agg(F.min(F.struct("doc_id", "runs", "marks")).alias("first"))
-                   .select("set_digest", F.col("first.doc_id").alias("id"), "first.runs", "first.marks"), "nodes")
+                   .agg(F.min(F.struct("doc_id", "coordinates", "marks")).alias("first"))
+                   .select("set_digest", F.col("first.doc_id").alias("id"), "first.coordinates", "first.marks"), "nodes")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    postings = nodes.select("id", F.posexplode("runs").alias("run", "key"))
-    heads = stored(postings.groupBy("run", "key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members"))
-                   .where("members > 1"), "heads")
-    shared = stored(postings.join(heads, ["run", "key"]), "shared")
+    postings = stored(posting_lists(nodes, threshold), "postings")
+    # Lists of the same documents draw from a few orders, so that one odd pivot does not speak for all of them.
+    draw = F.struct(F.xxhash64("id", F.pmod("key", F.lit(PIVOTS))).alias("draw"), "id")
+    pivots = stored(postings.groupBy("key").agg(F.min(draw)["id"].alias("pivot"), F.count(F.lit(1)).alias("members"))
+                    .where("members > 1"), "pivots")
+    shared = stored(postings.join(pivots, "key"), "shared")
 
     marks = nodes.select("id", "marks")
-    stars = shared.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    stars = shared.where("id <> pivot").select(F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct()
     linked = stored(confirmed(stored(agreeing(stars, marks, threshold), "candidates"), texts, threshold, width), "linked")
     first = components(linked).withColumnRenamed("node", "id")
 
-    placed = stored(shared.join(first, "id", "left")
-                    .withColumn("component", F.coalesce("component", "id")), "placed")
-    mixed = stored(placed.groupBy("run", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low <> high").select("run", "key"), "mixed")
     # A list of two was settled by the first comparison.
-    rest = placed.where("members > 2").join(mixed, ["run", "key"]).join(nodes.select("id", "runs", "marks"), "id")
-    further = confirmed(stored(across_components(rest, threshold).distinct(), "candidates"), texts, threshold, width)
+    placed = stored(shared.where("members > 2").join(first, "id", "left")
+                    .select("key", "members", "id", F.coalesce("component", "id").alias("component")), "placed")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rest = stored(placed.join(mixed.select("key"), "key"), "mixed")
+    members = rest.groupBy("id").agg(F.collect_set("key").alias("keys")).join(marks, "id")
+    sets = stored(set_column(texts.join(members.select("id"), "id", "left_semi").dropDuplicates(["id"]), width), "sets")
+    volumes = (rest.join(sets.select("id", (F.octet_length("shingles") / 8).alias("size")), "id")
+               .groupBy("key").agg(F.sum("size").alias("volume")))
+    further = across_components(rest.join(volumes, "key").join(members, "id").join(sets, "id"), threshold)
     groups = components(linked.union(further)).withColumnRenamed("node", "id")
 
     labels = stored(nodes.join(groups, "id", "left")

@@ -61,16 +61,6 @@ class MinHasher:
         return least
 
 
-def run_keys(signature: np.ndarray, runs: int, width: int) -> np.ndarray:
-    """One 64-bit key for each of the first ``runs`` runs of ``width`` coordinates."""
-    values = signature[:runs * width].reshape(runs, width).astype(np.uint64)
-    keys = np.arange(1, runs + 1, dtype=np.uint64) * MIX
-    for k in range(width):
-        keys = (keys ^ values[:, k]) * MIX
-        keys ^= keys >> np.uint64(31)
-    return keys.view(np.int64)
-
-
 def overlap(left: np.ndarray, right: np.ndarray) -> int:
     """Size of the intersection of two sorted sets."""
     return len(np.intersect1d(left, right, assume_unique=True))

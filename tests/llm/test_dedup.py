@@ -95,6 +95,19 @@ def test_near_copies_of_a_large_loose_group(spark, monkeypatch):
     assert near_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pairs_grow_with_a_loose_group_not_with_its_square(spark, monkeypatch):
+    """Copies between 60 and 100 percent alike; only pairs with a pivot go to the text comparison."""
+    sent, plain = [], near_dedup.confirmed
+    monkeypatch.setattr(near_dedup, "confirmed", lambda pairs, *rest: (sent.append(pairs.count()), plain(pairs, *rest))[1])
+    rng = random.Random(9)
+    base = invented(rng, 150).split()
+    for size in (150, 600):
+        rows = [(k, " ".join(invented(rng, 1) if rng.random() < k % 7 / 100 else w for w in base), "x", 7) for k in range(size)]
+        found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+        assert found.where("not kept").count() > size / 2
+    assert sent[0] <= 150 * near_dedup.PIVOTS and sent[1] <= 600 * near_dedup.PIVOTS
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (300, 300), (5, 3)]
     got = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
