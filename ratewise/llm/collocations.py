@@ -1,92 +1,161 @@
-"""Collocations: phrases that occur far more often than their parts suggest, counted in a HAT-trie."""
+"""Collocations: phrases that occur far more often than their parts suggest, counted in a HAT-trie.
+
+Most pairs of words are too rare to be part of any result, but only the whole
+corpus shows which.  So hashes of pairs are counted first.  Those of frequent
+pairs fill a bitmap of fixed size, and the trie leaves out what it rules out.
+Hashes that collide only let more phrases in: counts are always those of whole
+phrases.
+"""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ratewise.llm.common import stored, text_or_empty
+from ratewise.llm.shingles import MIX, WordHashes
 from ratewise.sources.tables import read_table
 
 # Signs that end a piece of text; a phrase never reaches across them.
-ENDS = bytes.maketrans(b".,;:!?\x0B\x0C\r", b"\n" * 9)
+ENDS = bytes.maketrans(b",;:!?\n\x0B\x0C\r", b"." * 9)
+END = b" . "
 LONGEST = 3
-FOLD = 500_000
-SECOND = (1 << 32) - 1
+FOLD = 1_000_000
+THIRD = (1 << 32) - 1
+BITMAP_BITS = 27
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """Words in order, with a full stop of its own where a piece ends."""
+    return text.lower().translate(ENDS).replace(b".", END).split()
+
+
+def pair_hashes(words: np.ndarray, lang: int) -> np.ndarray:
+    """Hash of each word, by its own hash, with the one behind it."""
+    mixed = (words[:-1] ^ np.uint64(lang)) * MIX
+    mixed = ((mixed ^ mixed >> np.uint64(29)) + words[1:]) * MIX
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """Bitmap over hashes of word pairs: a bit is set wherever a pair occurs ``least`` times or more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, waiting, size = WordHashes(), [], 0
+
+        def counted() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate([*waiting, np.empty(0, np.uint64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = words_of(text.as_py())
+                if len(words) > 1:
+                    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+                    ends = hashes == known[b"."]
+                    waiting.append(pair_hashes(hashes, known[lang.encode()])[~(ends[:-1] | ends[1:])])
+                    size += len(words)
+                if size >= 4 * FOLD:
+                    yield counted()
+                    waiting, size = [], 0
+        yield counted()
+
+    # Rows are already sums of their tasks, so they are dealt out before anything else is added up.
+    pairs = texts.mapInArrow(count, "pair long, n long").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n"))
+    place = F.shiftrightunsigned("pair", 64 - BITMAP_BITS) + 1
+    filled = (pairs.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    bitmap = np.zeros((1 << BITMAP_BITS - 15, 4096), np.uint8)
+    for row in filled.toLocalIterator():
+        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
 
 
 class PhraseTrie(dict):
-    """Counts of all phrases of up to three words, by language.
+    """Counts of phrases of two and three words, by language.
 
     The mapping numbers the words.  A shallow trie leads from a language and a
     first word to a hash container with one entry for each pair of words that
-    followed; counts of shorter phrases are sums over a container.  A container
-    that grows beyond ``burst`` entries bursts into one for each second word.
-    When all containers together hold ``limit`` entries, the largest leave,
-    each as a whole and in order, until half of the room is free.
+    followed, the second of them 0 where no phrase goes on; a phrase of two
+    words is the sum over its entries.  A container that grows beyond ``burst``
+    entries bursts into one for each second word.  When all containers
+    together hold ``limit`` entries, the largest leave, each as a whole and in
+    order, until half of the room is free.
     """
 
-    def __init__(self, burst: int = 20_000, limit: int = 1_500_000):
+    def __init__(self, bitmap: np.ndarray, burst: int, limit: int):
         super().__init__()
-        self.burst, self.limit = burst, limit
+        self.bitmap, self.burst, self.limit = bitmap, burst, limit
+        self.hashes = WordHashes()
         self.clear()
 
     def clear(self) -> None:
         super().clear()
-        self.words: list[bytes] = [b""]
-        self.waiting: dict[tuple[str, int], list[int]] = defaultdict(list)
+        self.words: list[bytes] = []
+        self.waiting: dict[str, list[np.ndarray]] = {}
         self.unfolded = self.size = 0
         self.containers: dict[tuple, Counter] = {}
         self.bursts: set[tuple[str, int]] = set()
+        self[b"."]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.words)
         self.words.append(word)
         return number
 
-    def add(self, lang: str, text: bytes) -> int:
-        """Count the phrases of a text and return its number of words."""
-        number, waiting, found = self.__getitem__, self.waiting, 0
-        for piece in text.lower().translate(ENDS).split(b"\n"):
-            if ids := [number(word) for word in piece.split()]:
-                found += len(ids)
-                for first, second, third in zip(ids, [*ids[1:], 0], [*ids[2:], 0, 0]):
-                    waiting[lang, first].append(second << 32 | third)
-        self.unfolded += found
-        return found
-
-    def fold(self) -> None:
-        """Move the phrases that wait into their containers."""
-        for key, followers in self.waiting.items():
-            if key not in self.bursts:
-                container = self.containers.setdefault(key, Counter())
-                self.size -= len(container)
-                container.update(followers)
-                self.size += len(container)
-                if len(container) <= self.burst:
-                    continue
-                self.bursts.add(key)
-                followers = self.containers.pop(key)
-                self.size -= len(followers)
-            for pair, n in Counter(followers).items():
-                container = self.containers.setdefault((*key, pair >> 32), Counter())
-                self.size += (pair & SECOND) not in container
-                container[pair & SECOND] += n
+    def add(self, lang: str, text: bytes) -> None:
+        words = words_of(text)
+        self.waiting.setdefault(lang, []).append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+        self.waiting[lang].append(np.zeros(1, np.int64))
+        self.unfolded += len(words)
+
+    def fold(self) -> Iterator[list[tuple[str, bytes, int, int]]]:
+        """Move what waits into the containers; yields the counts of single words and, as the empty phrase, of all."""
+        hashes = np.fromiter(map(self.hashes.__getitem__, self.words), np.uint64, len(self.words))
+        for lang, parts in self.waiting.items():
+            ids = np.concatenate([*parts, np.zeros(2, np.int64)])
+            counts = np.bincount(ids)
+            counts[0] = 0
+            yield [(lang, b"", 0, int(counts.sum())), *((lang, self.words[k], 1, int(counts[k])) for k in np.flatnonzero(counts))]
+            place = pair_hashes(hashes[ids], self.hashes[lang.encode()]) >> np.uint64(64 - BITMAP_BITS)
+            frequent = (self.bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            frequent &= (ids[:-1] > 0) & (ids[1:] > 0)
+            at = np.flatnonzero(frequent)
+            at = at[np.argsort(ids[at], kind="stable")]
+            followers = (ids[at + 1] << 32 | np.where(frequent[at + 1], ids[at + 2], 0)).tolist()
+            firsts, starts = np.unique(ids[at], return_index=True)
+            for first, start, end in zip(firsts.tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)]):
+                self.put((lang, first), followers[start:end])
         self.waiting.clear()
         self.unfolded = 0
 
+    def put(self, key: tuple[str, int], followers: list[int] | Counter) -> None:
+        if key not in self.bursts:
+            container = self.containers.setdefault(key, Counter())
+            self.size -= len(container)
+            container.update(followers)
+            self.size += len(container)
+            if len(container) <= self.burst:
+                return
+            self.bursts.add(key)
+            followers = self.containers.pop(key)
+            self.size -= len(followers)
+        for pair, n in Counter(followers).items():
+            container = self.containers.setdefault((*key, pair >> 32), Counter())
+            self.size += (pair & THIRD) not in container
+            container[pair & THIRD] += n
+
     def run(self, key: tuple) -> list[tuple[str, bytes, int, int]]:
         """The subtree below ``key`` as sorted rows: language, phrase, number of words, count."""
         lang, first, *burst = key
         counts: Counter = Counter()
         for pair, n in self.containers.pop(key).items():
-            second, third = (burst[0], pair) if burst else (pair >> 32, pair & SECOND)
-            counts[first,] += n
-            if second:
-                counts[first, second] += n
+            second, third = (burst[0], pair) if burst else (pair >> 32, pair & THIRD)
+            counts[first, second] += n
             if third:
                 counts[first, second, third] += n
         return sorted((lang, b" ".join([self.words[k] for k in phrase]), len(phrase), n) for phrase, n in counts.items())
@@ -102,39 +171,39 @@ class PhraseTrie(dict):
             self.clear()
 
 
-def phrase_runs(docs: DataFrame, lang_col: str, text_col: str, burst: int, limit: int) -> DataFrame:
+def phrase_runs(texts: DataFrame, bitmap: np.ndarray, burst: int, limit: int) -> DataFrame:
     """Sorted runs of partial counts: ``lang, phrase, words, n``; the empty phrase counts all words."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, totals = PhraseTrie(burst, limit), Counter()
-
-        def written(runs: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:
-            rows: list[tuple] = []
-            for run in runs:
-                rows += run
-                if len(rows) >= 50_000:
-                    yield batch_of(rows)
-                    rows = []
-            yield batch_of(rows)
-
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        trie = PhraseTrie(shared.value, burst, limit)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[lang] += trie.add(lang, text.as_py())
+                trie.add(lang, text.as_py())
                 if trie.unfolded >= FOLD:
-                    trie.fold()
-                    if trie.size > limit or len(trie.words) > limit:
-                        # Word numbers only start anew when no container needs them.
-                        yield from written(trie.leave(limit // 2 if len(trie.words) <= limit else 0))
-        trie.fold()
-        yield from written(trie.leave(0))
-        yield batch_of([(lang, b"", 0, n) for lang, n in totals.items()])
+                    yield from trie.fold()
+                    # Word numbers only start anew when no container needs them.
+                    if len(trie.words) > limit:
+                        yield from trie.leave(0)
+                    elif trie.size > limit:
+                        yield from trie.leave(limit // 2)
+        yield from trie.fold()
+        yield from trie.leave(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for run in runs(batches):
+            rows += run
+            if len(rows) >= 50_000:
+                yield batch_of(rows)
+                rows = []
+        yield batch_of(rows)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         columns = zip(*rows) if rows else ((),) * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int32(), pa.int64()))],
                                           ["lang", "phrase", "words", "n"])
 
-    texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_or_empty(text_col).cast("binary").alias("text"))
     return (texts.mapInArrow(count, "lang string, phrase binary, words int, n long")
             .withColumn("phrase", F.col("phrase").cast("string")))
 
@@ -153,7 +222,8 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     A null language is ``und``; null and empty texts have no words.  Repeated
     rows count each time.  An empty table gives no rows.
     """
-    runs = phrase_runs(docs, lang_col, text_col, burst, limit)
+    texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_or_empty(text_col).cast("binary").alias("text"))
+    runs = phrase_runs(texts, frequent_pairs(texts, least), burst, limit)
     # Runs meet by the first two words of their phrases, so no partition gets all that follows a frequent word.
     prefix = F.substring_index("phrase", " ", 2)
     counts = stored(runs.withColumn("prefix", prefix).repartition("lang", "prefix")
