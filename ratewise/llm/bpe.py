@@ -18,8 +18,12 @@ from tokenizers import Tokenizer
 from ratewise.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+LETTERS = frozenset(" abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+SIGNS = frozenset(".,;:!?")
 SHORT = 32
-NEVER = (float("inf"), -1)
+ID_BITS = 32
+ID_MASK = (1 << ID_BITS) - 1
+NEVER = 1 << 62
 # How byte-level vocabularies of this kind cut a text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space on both sides of a space, or a space at the end: there the text can't be cut before each space.
@@ -64,11 +68,12 @@ class MergeTransducer:
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], windows: int = 4):
         letters = byte_letters()
         self.single = {letters[token]: number for token, number in vocabulary.items() if len(token) == 1 and token in letters}
-        self.joined: dict[tuple[int, int], tuple[int, int]] = {}
+        # Rank and result of each merge in one number, so that the smallest is the next to be made.
+        self.joined: dict[tuple[int, int], int] = {}
         reach: dict[str, int] = {}
         for rank, (left, right) in enumerate(merges):
             whole = left + right
-            self.joined[vocabulary[left], vocabulary[right]] = (rank, vocabulary[whole])
+            self.joined[vocabulary[left], vocabulary[right]] = rank << ID_BITS | vocabulary[whole]
             needed = max(reach.get(left, len(left)), len(left) + reach.get(right, len(right)))
             reach[left] = needed
             reach[whole] = max(reach.get(whole, 0), needed)
@@ -78,24 +83,26 @@ class MergeTransducer:
     def merged_word(self, data: bytes) -> list[int]:
         """The ids that ``merged`` gives; looking for the best pair anew is quicker than a heap where pairs are few."""
         ids, best = [self.single[b] for b in data], self.joined.get
-        while len(ids) > 1:
-            ranks = [best(pair, NEVER) for pair in zip(ids, ids[1:])]
-            first = min(ranks)
-            if first is NEVER:
-                break
+        ranks = [best(pair, NEVER) for pair in zip(ids, ids[1:])]
+        while ranks and (first := min(ranks)) < NEVER:
             k = ranks.index(first)
-            ids[k:k + 2] = [first[1]]
+            ids[k:k + 2] = [first & ID_MASK]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = best((ids[k - 1], ids[k]), NEVER)
+            if k < len(ranks):
+                ranks[k] = best((ids[k], ids[k + 1]), NEVER)
         return ids
 
     def merged(self, data: bytes) -> list[tuple[int, int]]:
         """Start and id of each token of ``data`` on its own: the pair of the lowest rank merges first, the leftmost of equals."""
         ids, joined = [self.single[b] for b in data], self.joined
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        waiting = [(*joined[pair], k, pair) for k, pair in enumerate(zip(ids, ids[1:])) if pair in joined]
+        waiting = [(joined[pair], k, pair) for k, pair in enumerate(zip(ids, ids[1:])) if pair in joined]
         heapq.heapify(waiting)
         while waiting:
-            _, whole, k, (left, right) = heapq.heappop(waiting)
-            other = after[k]
+            first, k, (left, right) = heapq.heappop(waiting)
+            whole, other = first & ID_MASK, after[k]
             if ids[k] != left or other >= len(ids) or ids[other] != right:
                 continue
             ids[k], ids[other] = whole, -1
@@ -103,15 +110,15 @@ class MergeTransducer:
             if following < len(ids):
                 before[following] = k
                 if (pair := (whole, ids[following])) in joined:
-                    heapq.heappush(waiting, (*joined[pair], k, pair))
+                    heapq.heappush(waiting, (joined[pair], k, pair))
             if before[k] >= 0 and (pair := (ids[before[k]], whole)) in joined:
-                heapq.heappush(waiting, (*joined[pair], before[k], pair))
+                heapq.heappush(waiting, (joined[pair], before[k], pair))
         return [(k, number) for k, number in enumerate(ids) if number >= 0]
 
-    def tokens(self, data: bytes) -> Iterator[int]:
-        if len(data) <= SHORT:
-            yield from self.merged_word(data)
-            return
+    def tokens(self, data: bytes) -> list[int]:
+        return self.merged_word(data) if len(data) <= SHORT else list(self.stream(data))
+
+    def stream(self, data: bytes) -> Iterator[int]:
         start = 0
         while len(data) - start > self.window:
             found = self.merged(data[start:start + self.window])
@@ -151,14 +158,20 @@ class TextEncoder(dict):
         return b"".join([self.get(piece) or self.piece(piece) for piece in self.pieces(text)])
 
     def piece(self, piece: str) -> bytes:
-        ids = list(self.transducer.tokens(piece.encode("utf-8", "replace")))
+        ids = self.transducer.tokens(piece.encode("utf-8", "replace"))
         found = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= self.longest:
             self[piece] = found
         return found
 
     def __missing__(self, text: str) -> bytes:
-        found = self.encoded(text)
+        # A space and letters are one piece, and a sign behind them the next.
+        if text[1:].isalpha() and text[0] in LETTERS:
+            return self.piece(text)
+        if text[-1:] in SIGNS and text[1:-1].isalpha() and text[0] in LETTERS:
+            found = self[text[:-1]] + self[text[-1]]
+        else:
+            found = self.encoded(text)
         if len(text) <= self.longest:
             self[text] = found
         return found
