@@ -64,19 +64,19 @@ def named_month_date(c, months: list[str]) -> Column:
 
 
 def parse_iso_date(c) -> Column:
-    t = F.trim(_col(c))
+    t = trim_space(c)
     return F.when(t.rlike(ISO_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def lookup_position(labels: Column, value) -> Column:
     """1-based position of the trimmed value in an array of labels, else null."""
-    pos = F.array_position(labels, F.trim(_col(value)))
+    pos = F.array_position(labels, trim_space(value))
     return F.when(pos > 0, pos.cast("int"))
 
 
 def cell_kind(c) -> Column:
     """Classify raw text as null, integer, decimal, date or text."""
-    t = F.trim(_col(c))
+    t = trim_space(c)
     is_date = ((t.rlike(DMY_PATTERN) & F.try_to_date(t, "d/M/yyyy").isNotNull())
                | (t.rlike(ISO_PATTERN) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()))
     return (F.when(t.isNull() | t.isin("", "n/a"), "null")

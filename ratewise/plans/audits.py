@@ -149,3 +149,28 @@ def warehouse_drift_report(spark: SparkSession, root: str, d1: str = "2025-05-15
 
     stored = side(warehouse.warehouse_incremental_load(spark, root, d1, d2))
     return store_drift(stored, side(indicators.monthly_indicators(Tables(spark, root), text_month=False)))
+
+
+def published_changes_frame(monthly: DataFrame, limit: float = 0.05) -> DataFrame:
+    """Published changes of each index against those of its own level: ``months, off, greatest_gap, greatest_month``.
+
+    Earlier levels are found by calendar month, so a missing month leaves its
+    figures unchecked.
+    """
+    by_month = Window.partitionBy("index_id").orderBy("month_no")
+    back = lambda k: F.max("numero_indice").over(by_month.rangeBetween(-k, -k))
+    # Twelve months in a row hold one December.
+    december = F.max(F.when(F.col("mes_num") == 12, F.col("numero_indice"))).over(by_month.rangeBetween(-12, -1))
+    earlier = {"ipca_mes": back(1), "var_trimestral": back(3), "var_semestral": back(6), "var_12_meses": back(12), "var_no_ano": december}
+    levels = monthly.withColumn("month_no", F.col("ano") * 12 + F.col("mes_num")).withColumns({f"_{c}": level for c, level in earlier.items()})
+    figures = F.inline(F.array(*[F.struct(F.lit(c).alias("figure"), F.col(c).alias("published"), F.col(f"_{c}").alias("earlier")) for c in earlier]))
+    gap = F.abs(F.col("published") - (F.try_divide(F.col("numero_indice"), F.col("earlier")) - 1) * 100)
+    checked = levels.select("index_id", "periodo_mes", "numero_indice", figures).select("index_id", "figure", "periodo_mes", gap.alias("gap"))
+    return checked.where("gap is not null").groupBy("index_id", "figure").agg(
+        F.count(F.lit(1)).alias("months"), F.count_if(F.col("gap") > limit).alias("off"), F.max("gap").alias("greatest_gap"),
+        F.max_by("periodo_mes", "gap").alias("greatest_month"))
+
+
+def price_figures_check(spark: SparkSession, root: str, limit: float = 0.05) -> DataFrame:
+    """Months in which a published change strays from the index's own level by more than ``limit`` points."""
+    return published_changes_frame(prices.monthly_prices(Tables(spark, root)), limit)

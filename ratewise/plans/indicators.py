@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import decade, month_text
-from ..operators.correlation import cross_correlation, linear_fit, pearson
+from ..operators.correlation import cross_correlation, false_discovery_rates, linear_fit, pearson, polynomial_fit
 from ..sources.tables import Tables
 from . import prices, rates
 
@@ -122,6 +122,19 @@ def regression_fit(spark: SparkSession, root: str) -> DataFrame:
     return linear_fit(d, ["series_id"], "selic_acumulada_mes", "ipca_mes")
 
 
+def regression_curve(spark: SparkSession, root: str, order: int = 2) -> DataFrame:
+    """Least-squares polynomial of monthly inflation over the compounded monthly rate."""
+    d = monthly_indicators(Tables(spark, root))
+    return polynomial_fit(d, ["series_id"], "selic_acumulada_mes", "ipca_mes", order)
+
+
+def correlation_discoveries(spark: SparkSession, root: str, level: float = 0.05) -> DataFrame:
+    """Correlations of rate and inflation that stay significant although every series is tested."""
+    owners = Tables(spark, root).rate_series.select("series_id", "economy")
+    tests = false_discovery_rates(pearson_rate_inflation(spark, root), "p_value", ["series_id"], level)
+    return tests.join(owners, "series_id").select("series_id", "economy", "n", "r", "p_value", "adjusted_p", "discovery")
+
+
 def ccf_rate_inflation(spark: SparkSession, root: str, max_lag: int = 24) -> DataFrame:
     """Cross-correlation of monthly rate and inflation at lags -24..24."""
     d = monthly_indicators(Tables(spark, root), text_month=False)

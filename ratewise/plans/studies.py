@@ -7,7 +7,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.correlation import cross_correlation, pearson
@@ -36,6 +36,41 @@ def rate_inflation_study(spark: SparkSession, root: str, max_lag: int = 24) -> D
         F.when(F.col("r").isNotNull(), F.format_string("corr = %.2f  pval = %.2e", "r", "p_value")).alias("label"))
 
 
+def highlights(monthly: DataFrame) -> DataFrame:
+    """Highest and lowest month, yearly change and yearly fluctuation of each series' rate and inflation.
+
+    Each series and year is one group of at most twelve months; change and
+    volatility need all twelve.  Amounts that differ by less than 1e-9 from
+    the extreme tie with it, and the earliest period counts.
+    """
+    measures = F.inline(F.array(F.struct(F.lit("rate").alias("measure"), F.col("selic_acumulada_mes").alias("v")),
+                                F.struct(F.lit("inflation").alias("measure"), F.col("ipca_mes").alias("v"))))
+    months = monthly.select("series_id", "periodo_mes", measures).where("v is not null")
+    month, year = F.month("periodo_mes"), F.year("periodo_mes").cast("string")
+    figure = lambda name, period, amount: F.struct(F.lit(name).alias("figure"), period.alias("period"), amount.alias("amount"))
+    years = months.groupBy("series_id", "measure", year.alias("year")).agg(
+        F.collect_list(figure("value", F.date_format("periodo_mes", "yyyy-MM"), F.col("v"))).alias("values"),
+        F.max(F.when(month == 1, F.col("v"))).alias("first"), F.max(F.when(month == 12, F.col("v"))).alias("last"),
+        F.stddev_samp("v").alias("deviation"))
+    whole = F.size("values") == 12
+    change = F.when(whole, F.try_divide(F.col("last") - F.col("first"), F.col("first")) * 100)
+    figures = years.select("series_id", "measure", F.inline(F.concat("values", F.array(
+        figure("change", F.col("year"), change), figure("volatility", F.col("year"), F.when(whole, F.col("deviation"))))))).where("amount is not null")
+    extreme = Window.partitionBy("series_id", "measure", "figure")
+    sides = F.inline(F.array(F.struct(F.lit("highest").alias("extreme"), F.col("high").alias("most")),
+                             F.struct(F.lit("lowest").alias("extreme"), F.col("low").alias("most"))))
+    placed = figures.withColumns({"high": F.max("amount").over(extreme), "low": F.min("amount").over(extreme)}).select("*", sides)
+    found = placed.where(F.abs(F.col("amount") - F.col("most")) < 1e-9).groupBy("series_id", "measure", "figure", "extreme").agg(
+        F.min("period").alias("period"), F.first("most").alias("amount"))
+    label = F.when(F.col("figure") == "change", F.format_string("%.0f", F.bround("amount", 0))).otherwise(F.format_string("%.2f", F.bround("amount", 2)))
+    return found.withColumn("label", label)
+
+
+def series_highlights(spark: SparkSession, root: str) -> DataFrame:
+    """Which years changed and fluctuated most and least, and which months were highest and lowest."""
+    return highlights(indicators.monthly_indicators(Tables(spark, root), text_month=False))
+
+
 def fit_and_predict(past: np.ndarray, target: np.ndarray, now: np.ndarray) -> float | None:
     """Least-squares prediction from two regressors and a constant; null where the fit is not unique."""
     centre = past.mean(axis=0)

@@ -8,7 +8,7 @@ times a few thousand dates), which is what lets the rate jobs broadcast them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
@@ -100,3 +100,34 @@ def movable_holidays(pages: DataFrame) -> DataFrame:
     eve = listed.where(F.col("holiday") == "Carnaval").select(
         "calendar_id", F.lit("Pré Carnaval").alias("holiday"), F.date_sub("holiday_date", 1).alias("holiday_date"))
     return listed.union(eve).distinct()
+
+
+def easter_sundays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """``(year, easter)`` of the Gregorian calendar, both years included.
+
+    The epact gives the age of the moon at the start of the year, and from it
+    the full moon of spring; Easter is the Sunday behind it.
+    """
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    steps = years.selectExpr("year", "year % 19 AS cycle", "year div 100 AS century", "year % 100 AS rest")
+    steps = steps.selectExpr("*", "(century - century div 4 - (8 * century + 13) div 25 + 19 * cycle + 15) % 30 AS moon")
+    # Two corrections keep the full moon from falling on the same late day twice in a cycle.
+    steps = steps.selectExpr("*", "moon - (moon div 28) * (1 - (29 div (moon + 1)) * ((21 - cycle) div 11)) AS full_moon")
+    weekday = "(year + year div 4 + full_moon + 2 - century + century div 4) % 7"
+    return steps.selectExpr("year", f"date_add(make_date(year, 3, 28), CAST(full_moon - {weekday} AS INT)) AS easter")
+
+
+def rule_dates(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """``(calendar_id, holiday, holiday_date)`` of every rule and year, both years included.
+
+    A rule counts days from Easter Sunday or names a month and a day.  It
+    starts in its ``first_year``, or has always been kept where that is null.
+    A rule that states no date, or one the year doesn't have, gives none.
+    """
+    years = rules.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))).where(
+        F.col("first_year").isNull() | (F.col("year") >= F.col("first_year")))
+    dated = years.join(easter_sundays(rules.sparkSession, first_year, last_year), "year")
+    fixed = F.when(F.col("month").isNotNull() & F.col("day").isNotNull(),
+                   F.try_to_date(F.concat_ws("-", F.lpad("year", 4, "0"), "month", "day"), "yyyy-M-d"))
+    date = F.when(F.col("easter_offset").isNotNull(), F.date_add("easter", F.col("easter_offset"))).otherwise(fixed)
+    return dated.select("calendar_id", "holiday", date.alias("holiday_date")).where("holiday_date is not null").distinct()

@@ -50,8 +50,8 @@ def dated_price_lines(lines: DataFrame, month_labels: DataFrame, order_key: str
     labels = F.broadcast(month_labels.select("economy", "month_labels"))
     return filled.join(labels, "economy", "left").select(
         "index_id", *dict.fromkeys([order_key, position, *(prefer or [])]),
-        F.trim("ano_filled").try_cast("int").alias("ano"),
-        F.trim("mes").alias("mes"),
+        tx.trim_space("ano_filled").try_cast("int").alias("ano"),
+        tx.trim_space("mes").alias("mes"),
         tx.lookup_position(F.col("month_labels"), "mes").alias("mes_num"),
         *[tx.clean_cell(c).alias(c) for c in VALUE_CELLS])
 

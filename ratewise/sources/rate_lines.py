@@ -73,16 +73,16 @@ def type_decision_cells(lines: DataFrame) -> DataFrame:
     """
     keep = [c for c in lines.columns if c not in RATE_CELLS]
     clean = {f"_{c}": tx.clean_cell(c) for c in ["reuniao_data", "reuniao_vies", *DECIMAL_CELLS]}
-    staged = lines.select(*keep, F.trim("reuniao_num").alias("reuniao_num"),
-                          F.trim("periodo_vigencia").alias("_validity"),
+    staged = lines.select(*keep, tx.trim_space("reuniao_num").alias("reuniao_num"),
+                          tx.trim_space("periodo_vigencia").alias("_validity"),
                           *[v.alias(k) for k, v in clean.items()])
     v = F.col("_validity")
     staged = staged.withColumns({
         "_start": F.regexp_extract(v, r"^([^-]*)", 1),
         "_end": F.regexp_extract(v, r"^[^-]*-(.*)$", 1),
     })
-    staged = staged.withColumns({"_start": F.nullif(F.trim("_start"), F.lit("")),
-                                 "_end": F.nullif(F.trim("_end"), F.lit(""))})
+    staged = staged.withColumns({"_start": F.nullif(tx.trim_space("_start"), F.lit("")),
+                                 "_end": F.nullif(tx.trim_space("_end"), F.lit(""))})
     parsed = staged.withColumns({
         "reuniao_data": tx.dmy_from_clean("_reuniao_data"),
         "reuniao_vies": F.col("_reuniao_vies"),

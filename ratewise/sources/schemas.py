@@ -34,6 +34,9 @@ SCHEMAS = {
         ("month_labels", T.ArrayType(_S)), ("target_since", T.DateType()),
         ("band_annual_since", T.DateType()), ("notes", _S)),
     "holiday_calendars": _struct(("calendar_id", _I), *[(c, _S) for c in HOLIDAY_COLUMNS]),
+    "holiday_rules": _struct(
+        ("rule_id", _L), ("calendar_id", _I), ("holiday", _S), ("month", _I), ("day", _I),
+        ("easter_offset", _I), ("first_year", _I)),
     "price_indices": _struct(("index_id", _L), ("economy", _S), ("name", _S),
                              ("kind", _S), ("base_period", _S)),
     "price_sheets": _struct(("index_id", _L), ("economy", _S), ("file_name", _S),

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from ratewise.operators import tsstats
+from ratewise.operators import autocorrelation, tsstats
 from ratewise.operators.correlation import cross_correlation, linear_fit, pearson
 from ratewise.operators.quantiles import iqr_flags
 from ratewise.plans import rates
@@ -113,11 +113,28 @@ def test_kpss_level_without_lags():
     assert stat == pytest.approx(0.52) and lags == 0
 
 
-def test_acf_and_pacf():
-    r = tsstats.acf_values(np.array(X))
-    assert list(np.round(r, 10)) == [1.0, 0.4, -0.1, -0.4, -0.4]
-    p = tsstats.pacf_from_acf(r)
-    assert p[1] == pytest.approx(0.4) and p[2] == pytest.approx(-0.309524, abs=1e-6)
+def test_acf_and_pacf(spark):
+    rows = [("known", t, x) for t, x in enumerate(X)] + [("known", 9, None)] + [("constant", t, 0.1) for t in range(9)] + [("one", 1, 1.0)]
+    df = spark.createDataFrame(rows[::-1], "k string, t int, v double")
+    r = autocorrelation.acf(df, ["k"], "t", "v").orderBy("lag").collect()
+    assert {x.k for x in r} == {"known"} and [round(x.acf, 10) for x in r] == [1.0, 0.4, -0.1, -0.4, -0.4]
+    assert r[0].band is None and r[1].band == pytest.approx(1.96 / 5 ** 0.5) and r[2].band == pytest.approx(1.96 * (1.32 / 5) ** 0.5)
+    p = autocorrelation.pacf(df, ["k"], "t", "v").orderBy("lag").collect()
+    assert [x.lag for x in p] == [0, 1, 2, 3, 4] and p[0].pacf == 1 and p[0].band is None and p[4].band == pytest.approx(1.96 / 5 ** 0.5)
+    assert p[1].pacf == pytest.approx(0.4) and p[2].pacf == pytest.approx(-0.309524, abs=1e-6)
+
+
+def test_pacf_solves_the_yule_walker_equations(spark):
+    y = np.random.default_rng(7).normal(size=80).cumsum()
+    df = spark.createDataFrame([(1, t, float(v)) for t, v in enumerate(y)], "k int, t int, v double")
+    r = [x.acf for x in autocorrelation.acf(df, ["k"], "t", "v").orderBy("lag").collect()]
+    d = y - y.mean()
+    assert len(r) == 21 and r == pytest.approx([d[:80 - k] @ d[k:] / (d @ d) for k in range(21)])
+    got = autocorrelation.pacf(df, ["k"], "t", "v")
+    for x in got.where("lag > 0").collect():
+        order = np.arange(x.lag)
+        assert x.pacf == pytest.approx(np.linalg.solve(np.array(r)[abs(order[:, None] - order)], r[1:x.lag + 1])[-1], abs=1e-9)
+    assert "Python" not in got._jdf.queryExecution().toString()
 
 
 def test_lowess_returns_a_straight_line():

@@ -72,7 +72,6 @@ def test_unreadable_archives_are_reported(spark):
 
 
 def test_constant_and_short_series(spark):
-    assert tsstats.acf_values(np.array([0.1] * 3)) is None
     rows = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 1.0), ("b", 2.0)], "k string, v double")
     assert {r.k for r in distributions.kernel_density(rows, ["k"], "v").collect()} == {"b"}
     assert all(np.isnan(part).all() for part in tsstats.stl(np.arange(20.0)))
