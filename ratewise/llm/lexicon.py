@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 WORD = re.compile(r"[^\W_]+")
+# Digits that stand for letters.
+LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g"}
 QUOTES = re.compile("[\"«»“”„‟‹›]")
 
 
@@ -14,7 +16,8 @@ class LexiconAutomaton:
     A position is a trie node with the edits spent so far and, while two
     letters are swapped, the letter still due.  The set of positions after some
     letters is one state of the automaton; states and steps are worked out when
-    a word first needs them and kept.  The first letter must be right, and only
+    a word first needs them and kept.  The first letter must be right, or a digit
+    that looks like it, and only
     entries of ``fuzzy_length`` letters or more may be misspelled: one edit
     turns short words into other words.
     """
@@ -59,6 +62,8 @@ class LexiconAutomaton:
                 continue
             if letter in children:
                 after.add((children[letter], edits, ""))
+            if not node:
+                after |= {(children[other], 1, "") for other in LOOK_ALIKES.get(letter, "") if other in children}
             if not edits and node:
                 after.add((node, 1, ""))
                 for other, child in children.items():

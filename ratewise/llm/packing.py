@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from ratewise.llm.tokens import WordTokens, vocabulary_path
 from ratewise.sources.tables import read_table
 
 END_OF_TEXT = 1
-GROUP_DOCS = 2048
+GROUP_CHARS = 8_000_000
 
 
 def first_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
@@ -100,18 +101,23 @@ def pack_group(tokens: list[np.ndarray], capacity: int) -> list[tuple[int, int,
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 2048, end_id: int = END_OF_TEXT, group_docs: int = GROUP_DOCS) -> DataFrame:
+                   capacity: int = 2048, end_id: int = END_OF_TEXT, group_chars: int = GROUP_CHARS) -> DataFrame:
     """Pieces of documents laid out in sequences of at most ``capacity`` tokens.
 
-    Rows are dealt into random groups of about ``group_docs`` by a hash of id
-    and row position, and each group is packed on its own.  Returns ``doc_id, start,
+    Each partition of ``docs`` is dealt into random groups of about
+    ``group_chars`` characters, and each group is packed on its own, so
+    documents in a given order stay near their place in it.  Returns ``doc_id, start,
     length, ids, doc_tokens, sequence_id, offset``; ``ids`` holds the piece's
     token ids as little-endian unsigned 32-bit numbers, the end-of-text id
     behind each document included.  A null or empty text is that id alone.
     Rows that repeat an id are packed each for itself.  An empty table gives no
     rows; other columns are not read.
     """
-    groups = max(1, math.ceil(docs.count() / group_docs))
+    part, chars = F.spark_partition_id(), F.length(text_or_empty(text_col)) + 1
+    volumes = {r.part: r.chars for r in docs.groupBy(part.alias("part")).agg(F.sum(chars).alias("chars")).collect()}
+    # One number per partition; a text longer than a group is a group's worth of its own.
+    groups = [math.ceil(volumes.get(k, 1) / group_chars) for k in range(max(volumes, default=0) + 1)]
+    first = F.get(F.lit(list(accumulate(groups, initial=0))), part)
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -126,7 +132,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
             "sequence_id": sequence + (table.column("group")[0].as_py() << 32), "offset": offset})
 
     text = text_or_empty(text_col)
-    return (docs.select(F.pmod(F.xxhash64(F.col(id_col), F.monotonically_increasing_id()), F.lit(groups)).alias("group"),
+    draw = F.xxhash64(F.col(id_col), F.monotonically_increasing_id())
+    return (docs.select((first + F.pmod(draw, F.get(F.lit(groups), part))).cast("long").alias("group"),
                         F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
             .groupBy("group").applyInArrow(
                 pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

@@ -49,11 +49,11 @@ def cuts(data: np.ndarray, reach: int = REACH) -> np.ndarray:
 
 
 def chunk_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks of every text: ``doc_id, start, size, digest``; positions count bytes of UTF-8."""
+    """Chunks of every text: ``doc_id, row, start, size, digest``; positions count bytes of UTF-8, ``row`` numbers the texts."""
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
+            for doc, row, text in zip(*batch.columns):
                 data = (text.as_py() or "").encode("utf-8", "replace")
                 if not data or not doc.is_valid:
                     continue
@@ -61,12 +61,12 @@ def chunk_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 starts = [0, *ends[:-1]]
                 digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts, ends)], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ends), doc.as_py(), np.int64)), pa.array(starts, pa.int32()),
+                    [pa.array(np.full(len(ends), k.as_py(), np.int64)) for k in (doc, row)] + [pa.array(starts, pa.int32()),
                      pa.array(np.diff([0, *ends]), pa.int32()), pa.array(digests.view(np.int64))],
-                    ["doc_id", "start", "size", "digest"])
+                    ["doc_id", "row", "start", "size", "digest"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        chunk, "doc_id long, start int, size int, digest long")
+    return docs.select(F.col(id_col).cast("long"), F.monotonically_increasing_id(), text_col).mapInArrow(
+        chunk, "doc_id long, row long, start int, size int, digest long")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -78,10 +78,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     in how many places its most frequent chunk stands.  Removing these spans leaves each
     passage in one document.  A passage is a run of repeated chunks of
     at least ``least_bytes``; up to a chunk at either end of the shared text is
-    not part of it, so a shared text needs some 80 bytes more to be found for
-    certain.  A document that repeats itself alone is left as it is.  Null and
+    not part of it, so a shared text should be some 80 bytes longer to be found;
+    about one in a hundred of that length is still missed.  A document that repeats itself alone is left as it is.  Null and
     empty texts and rows without an id give nothing; rows that repeat an id
-    count as one document.
+    count as one document, whose passages are listed row by row.
     """
     chunks = stored(chunk_digests(docs, id_col, text_col), "chunks")
     # One row a document and chunk; only chunks of several documents go on.
@@ -89,13 +89,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                                 F.count(F.lit(1)).alias("copies"))
                    .where("first_doc_id < last").drop("last"), "known")
     later = chunks.join(known, "digest").where("doc_id <> first_doc_id").withColumn("end", F.col("start") + F.col("size"))
-    order = Window.partitionBy("doc_id").orderBy("start")
+    order = Window.partitionBy("doc_id", "row").orderBy("start")
     runs = (later.withColumn("new", (F.lag("end").over(order).eqNullSafe(F.col("start"))).cast("int"))
             .withColumn("run", F.sum(1 - F.col("new")).over(order)))
-    return (runs.groupBy("doc_id", "run")
+    return (runs.groupBy("doc_id", "row", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  F.min("first_doc_id").alias("first_doc_id"), F.max("copies").alias("copies"))
-            .where(F.col("end") - F.col("start") >= least_bytes).drop("run"))
+            .where(F.col("end") - F.col("start") >= least_bytes).drop("row", "run"))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -17,8 +18,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile("[^0-9]+")
+SHORTEST, WINDOW, MOST = 8, 80, 4
 # Strings that may hold personal data in another spelling: numbers with separators, and written-out addresses.
-ZONE = re.compile(r"(?<![\w@.+-])(?:[(+]?[0-9][0-9 ().\[\]+/-]{7,60}[0-9]"
+ZONE = re.compile(r"(?<![\w@.+-])(?:[(+]?[0-9][0-9 ().\[\]+/-]{7,}[0-9]"
                   r"|[\w.%+-]{1,40}\s?[(\[]\s?at\s?[)\]]\s?[\w-]{1,40}(?:\s?(?:[(\[]\s?dot\s?[)\]]|\.)\s?[\w-]{1,30}){1,4})(?!\w)", re.I)
 
 
@@ -48,12 +50,52 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def plausible(kind: str, value: str) -> bool:
+    """Whether a value has the digits that its kind needs in any spelling."""
+    groups = NOT_DIGIT.sub(" ", value).split()
+    digits = "".join(groups)
+    return {"email": True, "ip": len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups),
+            "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
+
+
+def open_zones(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Strings to search, with the rules' spans cut out of them."""
+    taken = sorted((start, end) for _, start, end in base)
+    first = 0
+    for zone in ZONE.finditer(text):
+        at = zone.start()
+        while first < len(taken) and taken[first][1] <= at:
+            first += 1
+        for start, end in [*takewhile(lambda span: span[0] < zone.end(), islice(taken, first, None)), (zone.end(), zone.end())]:
+            part = text[at:max(at, start)]
+            left, right = at + len(part) - len(part.lstrip(" ).]/-")), at + len(part.rstrip(" (+[/-."))
+            if right - left >= SHORTEST:
+                yield left, right
+            at = max(at, end)
+
+
 def learned_spans(text: str, base: list[tuple[str, int, int]], model: SegmentModel) -> list[tuple[str, int, int]]:
-    """Spans of the model that touch none of the rules' spans."""
+    """Spans of the model that touch none of the rules' spans.
+
+    A long list of numbers is searched a window at a time.  The next window
+    begins behind the last span, or at a gap in this one where there was none.
+    """
     found = []
-    for zone in ZONE.finditer(text):
-        if not any(start < zone.end() and zone.start() < end for _, start, end in base):
-            found += [(kind, zone.start() + start, zone.start() + end) for kind, start, end in model.decode(zone[0])]
+    for at, end in open_zones(text, base):
+        while end - at >= SHORTEST:
+            stop = end
+            if end - at > WINDOW:
+                gap = text.rfind(" ", at + WINDOW // 2, at + WINDOW)
+                stop = gap if gap > 0 else at + WINDOW
+            spans = [(kind, at + s, at + e) for kind, s, e in model.decode(text[at:stop], MOST)]
+            # What reaches the end of a window may go on behind it.
+            if stop < end and len(spans) > 1 and spans[-1][2] == stop:
+                spans.pop()
+            found += [(kind, s, e) for kind, s, e in spans if plausible(kind, text[s:e])]
+            if stop == end and len(spans) < MOST:
+                break
+            at = spans[-1][2] if spans else max(text.rfind(" ", at + 1, stop), at + WINDOW // 2)
+            at += len(text[at:end]) - len(text[at:end].lstrip(" ).]/,-"))
     return found
 
 
@@ -83,8 +125,7 @@ def learn_segments(docs: DataFrame, text_col: str = "text", sample: int = 400) -
             for text in batch.column(0).to_pylist():
                 base = rule_spans(text)
                 rows += [(kind, text[start:end]) for kind, start, end in base if end - start < 60][:5]
-                rows += [("", zone[0]) for zone in ZONE.finditer(text)
-                         if not any(start < zone.end() and zone.start() < end for _, start, end in base)][:5]
+                rows += [("", text[start:end]) for start, end in islice(open_zones(text, base), 5) if end - start <= WINDOW]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], ["kind", "value"])
 
     texts = (docs.where(F.col(text_col).rlike("@|[0-9]{3}[0-9 ().-]{6}"))

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 
 KINDS = ("email", "ip", "card", "phone")
-TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
+# A written-out sign is one token, with its brackets.
+TOKEN = re.compile(r"\s*[(\[]\s*(?:at|dot)\s*[)\]]\s*|[0-9]+|[^\W\d_]+|\s+|.", re.S | re.I)
 LONGEST = 16
 AT = re.compile(r"\s*[(\[]\s*at\s*[)\]]\s*|\s+@\s+|@", re.I)
 DOT = re.compile(r"\s*[(\[]\s*dot\s*[)\]]\s*|\.", re.I)
@@ -43,15 +44,16 @@ def span_features(text: str, start: int, end: int) -> np.ndarray:
 
 @dataclass
 class SegmentModel:
-    """Weights by feature and kind; a token outside all spans scores 0."""
+    """Weights by feature and kind, and the most tokens of a span; a token outside all spans scores 0."""
 
     weights: np.ndarray
+    longest: int = LONGEST
 
     def segments(self, text: str) -> tuple[list[int], list[tuple[int, int, np.ndarray]]]:
         """Token borders, and every candidate span between two of them with its features."""
         borders = [0, *(m.end() for m in TOKEN.finditer(text))]
         return borders, [(i, j, span_features(text, borders[i], borders[j])) for i in range(len(borders) - 1)
-                         for j in range(i + 1, min(len(borders), i + LONGEST + 1))
+                         for j in range(i + 1, min(len(borders), i + self.longest + 1))
                          if not text[borders[i]].isspace() and not text[borders[j] - 1].isspace()]
 
     def decode(self, text: str, most: int = 4) -> list[tuple[str, int, int]]:
@@ -88,12 +90,14 @@ def fit_segments(examples: list[tuple[str, list[tuple[str, int, int]]]], rounds:
     Gradient ascent on the conditional likelihood; a forward and a backward
     pass over the borders give the expected number of uses of each candidate.
     """
-    model = SegmentModel(np.zeros((len(span_features("", 0, 0)), len(KINDS))))
+    # No example to find may be longer than all candidates: it would count as clean text.
+    longest = max((len(TOKEN.findall(text[s:e])) for text, spans in examples for _, s, e in spans), default=0)
+    model = SegmentModel(np.zeros((len(span_features("", 0, 0)), len(KINDS))), max(LONGEST, longest))
     prepared = []
     for text, spans in examples:
         borders, found = model.segments(text)
         place = {b: k for k, b in enumerate(borders)}
-        wanted = {(place.get(s), place.get(e)): KINDS.index(kind) for kind, s, e in spans}
+        wanted = {(place[s], place[e]): KINDS.index(kind) for kind, s, e in spans}
         if found:
             used = np.zeros((len(found), len(KINDS)))
             for row, (i, j, _) in enumerate(found):

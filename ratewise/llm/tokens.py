@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 
 from tokenizers import Tokenizer
@@ -25,12 +26,15 @@ class WordTokens(dict):
     Each piece between spaces or line ends then has the same ids wherever it
     stands, so the mapping holds the ids of pieces seen lately, as little-endian
     unsigned 32-bit numbers.  A full stop or comma behind letters is a token of
-    its own.  Strings of special tokens count as ordinary text.
+    its own.  Strings of special tokens in a text become those tokens.
     """
 
     def __init__(self, path: str, limit: int = 800_000):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
+        special = {token.content: packed([number]) for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = special
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
         self.tokenizer.encode_special_tokens = True
         self.word = self.tokenizer.model.tokenize
         # How the vocabulary spells each Latin letter beyond ASCII, whatever stands beside it.
@@ -54,4 +58,7 @@ class WordTokens(dict):
         if len(self) > self.limit:
             self.clear()
             self[""] = b""
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        text = text or ""
+        if any(map(text.__contains__, self.special)):
+            return b"".join([self.special[part] if k % 2 else self.encode(part) for k, part in enumerate(self.cut.split(text))])
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

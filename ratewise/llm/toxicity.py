@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -62,7 +63,7 @@ def logistic(evidence: list[float], labels: list[int], ridge: float = 0.01, step
     return float(found[0]), max(0.0, float(found[1]))
 
 
-def log_odds(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
+def log_odds(toxic: float, clean: float, all_toxic: int, all_clean: int) -> float:
     return math.log((toxic + 0.5) / (all_toxic + 1)) - math.log((clean + 0.5) / (all_clean + 1))
 
 
@@ -87,8 +88,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     A stem is the beginning of a word, or a whole word.  It enters the lexicon
     if at least three toxic texts, and one in fifty of them, hold it and it is
     at least ``exp(least_odds)`` times as frequent there as in clean texts.
-    Misspellings count half as much as the stem itself, and nothing if clean
-    texts show them too.  Rows without an id, a text or a label of 0 or 1 teach
+    Misspellings have log odds of their own, for which half of the stem's
+    texts count as misspelled too: they weigh less than the stem, and nothing
+    once clean texts show them often.  Rows without an id, a text or a label of 0 or 1 teach
     nothing.  Without toxic texts the lexicon is empty and every score is low.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic"))
@@ -118,13 +120,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     seen = [(r.toxic, {(k, edits, bool(quoted)) for k, edits, quoted in r.hits}) for r in
             texts.select("toxic", "text").mapInPandas(found_in, "toxic int, hits array<array<int>>").collect()]
-    misread = {k for label, hits in seen if not label for k, edits, _ in hits if edits}
+    misread = Counter((k, label) for label, hits in seen for k in {k for k, edits, _ in hits if edits})
     exact = [log_odds(r.toxic, r.clean, toxic, clean) for r in chosen]
-    halves = [0.0 if k in misread else w / 2 for k, w in enumerate(exact)]
-    model = ToxicityModel(lexicon, exact, halves, 0.0, 1.0)
+    altered = [max(0.0, min(exact[k], log_odds(misread[k, 1] + r.toxic / 2, misread[k, 0] + r.clean / 2, toxic, clean)))
+               for k, r in enumerate(chosen)]
+    model = ToxicityModel(lexicon, exact, altered, 0.0, 1.0)
     base, slope = logistic([model.evidence(hits) for _, hits in seen], [label for label, _ in seen])
     drawn_odds = math.log((toxic + 1) / (clean + 9))
-    return ToxicityModel(lexicon, exact, halves, base + prior - drawn_odds, slope)
+    return ToxicityModel(lexicon, exact, altered, base + prior - drawn_odds, slope)
 
 
 def toxicity_score(model: ToxicityModel, text: str | Column = "text") -> Column:

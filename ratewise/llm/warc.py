@@ -35,7 +35,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of rows with equal payloads the one with the largest id is a response with
     the payload; the others are revisit records that refer to it and leave the
-    payload out.  A null payload is empty, a null address too.  ``captured`` is
+    payload out.  Ids may repeat: rows with the id of a response and another
+    payload are told apart by it, and rows that repeat both are all responses.
+    A null payload is empty, a null address too.  ``captured`` is
     the time of capture; without it a page counts as fetched as many seconds
     after the epoch as its id says, which keeps captures in the order of ids.
     """
@@ -47,7 +49,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     # Joining back from stored tables lets Spark split a payload that very many pages share.
     first = stored(digests.groupBy("digest").agg(F.max("id").alias("origin"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1"), "origins")
-    revisits = stored(digests.join(first, "digest").where("id <> origin").select("id", "origin").distinct(), "revisits")
+    revisits = stored(digests.join(first, "digest").where("id <> origin")
+                      .select("id", "digest", "origin").distinct(), "revisits")
     size = F.octet_length("html").cast("string")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size,
                     F.lit("\r\n\r\n"))
@@ -64,7 +67,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length("block").cast("string"), F.lit("\r\n\r\n"), F.col("block"), F.lit("\r\n\r"))
     # The writer ends each row with a line feed, which is the last byte of a record.
-    (rows.join(revisits, "id", "left").withColumn("block", block).select(record.alias("record"))
+    (rows.join(revisits, ["id", "digest"], "left").withColumn("block", block).select(record.alias("record"))
      .write.option("compression", "gzip").text(path))
 
 

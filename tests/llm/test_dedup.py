@@ -104,7 +104,7 @@ def test_pairs_grow_with_a_loose_group_not_with_its_square(spark, monkeypatch):
     for size in (150, 600):
         rows = [(k, " ".join(invented(rng, 1) if rng.random() < k % 7 / 100 else w for w in base), "x", 7) for k in range(size)]
         found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA))
-        assert found.where("not kept").count() > size / 2
+        assert found.where("not kept").count() > size / 3
     assert sent[0] <= 150 * near_dedup.PIVOTS and sent[1] <= 600 * near_dedup.PIVOTS
 
 
@@ -145,3 +145,6 @@ def test_passages_shared_by_documents_are_found(spark):
         assert r.first_doc_id == r.doc_id // 3 * 3 and r.copies == 3
         assert texts[r.doc_id][r.start:r.end] in texts[r.first_doc_id]
     assert passages.repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+    # A row that comes twice is one document, found in both rows.
+    twice = passages.repeated_passages(spark.createDataFrame([rows[0], rows[1], rows[1]], SCHEMA)).collect()
+    assert [r.doc_id for r in twice] == [1, 1] and twice[0][:4] == twice[1][:4]

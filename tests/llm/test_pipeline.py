@@ -44,6 +44,16 @@ def test_archives_give_the_pages_back(spark):
     assert {r.url_key for r in got if r.page_id == 1} == {"example,b1)/page?q=1"}
 
 
+def test_archives_of_pages_that_repeat_ids(spark):
+    pages = spark.createDataFrame([(5, "u", "A"), (9, "u", "A"), (5, "u", "B"), (9, "u", "A"), (None, "u", "A")], "page_id long, url string, html string")
+    path = scratch_path(spark, "archive-test")
+    warc.write_archives(pages, path)
+    got = collections.Counter((r.page_id, r.payload_digest[:4], r.record_type, r.refers_to) for r in warc.read_captures(spark, path).collect())
+    assert len({digest for _, digest, _, _ in got}) == 2
+    kinds = collections.Counter((k, t, o) for (k, _, t, o), n in got.items() for _ in range(n))
+    assert kinds == {(5, "revisit", 9): 1, (9, "response", None): 2, (5, "response", None): 1, (None, "response", None): 1}
+
+
 def test_archives_of_an_empty_table(spark, small_root):
     path = scratch_path(spark, "archive-test")
     warc.write_archives(read_table(spark, small_root, "pages").limit(0), path)
@@ -144,6 +154,16 @@ def test_stages_tell_rows_apart_by_more_than_their_id(spark, small_root):
     assert collections.Counter((r.doc_id, r.text) for r in mixed) == collections.Counter(rows)
 
 
+def test_stages_take_columns_of_any_name(spark, small_root):
+    names = ["file_path", "file", "row_key", "mixture_slot", "slot", "document", "path", "at", "text_a", "kept", "group", "part"]
+    rows = [(k, "ab"[k % 2], " ".join(f"w{k // 2 * 2}x{n}" for n in range(20)), *range(len(names))) for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, " + ", ".join(f"{n} int" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_root)
+        assert kept.columns == docs.columns and kept.count() >= (4 if "dedup" in name else 8), name
+    assert corpus_pipeline.pack(spark, docs, small_root).select("doc_id").distinct().count() == 8
+
+
 def test_mixed_documents_come_in_the_order_of_the_mixture(spark, small_root):
     docs = spark.range(60).selectExpr("id AS doc_id", "if(id < 40, 'a', 'b') AS source", "repeat('w', 8192) AS text")
     order = [r.source for r in corpus_pipeline.mix(spark, docs, small_root).collect()]

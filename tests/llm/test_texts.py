@@ -57,6 +57,11 @@ def test_toxicity_on_held_out_labels(spark):
     counts = {(r.toxic, r.predicted): r["count"] for r in got.groupBy("toxic", "predicted").count().collect()}
     assert counts[1, 1] / (counts[1, 1] + counts.get((1, 0), 0)) > 0.85
     assert counts.get((0, 1), 0) / counts[0, 0] < 0.01
+    docs = read_table(spark, root, "documents")
+    model = toxicity.learn_toxicity(docs, read_table(spark, root, "labels").where(~toxicity.held_out("doc_id")))
+    texts = [("you are an idoit",), ("you are an 1diot",), ('they wrote "idoit" there',), ("you are an editor",)]
+    misspelled, alike, quoted, clean = (r[0] for r in spark.createDataFrame(texts, "text string").select(toxicity.toxicity_score(model)).collect())
+    assert min(misspelled, alike) >= 0.5 > quoted > clean
 
 
 def test_toxicity_of_odd_rows(spark):
@@ -105,6 +110,28 @@ def test_model_learns_other_spellings():
     assert model.decode("1234567812345678") == [] == model.decode("")
 
 
+def test_other_spellings_are_found_in_long_lists_and_next_to_rules(spark):
+    import os
+    docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "documents")
+    model = personal_data.learn_segments(docs)
+    numbers = " ".join(f"{200 + k}-555-{1000 + 37 * k:04d}" for k in range(24))
+    expected = {"write to kim (at) mail (dot) com": ["kim (at) mail (dot) com"], "john[at]mail.com": ["john[at]mail.com"],
+                "kim (at) mail (dot) co (dot) uk": ["kim (at) mail (dot) co (dot) uk"], "10.0.0.1 (212) 555-0147": ["(212) 555-0147"],
+                "4111 1111 1111 1111 (212) 555-0147": ["(212) 555-0147"], numbers: numbers.split(), "on 2024-01-02 10:11:12": []}
+    for text, values in expected.items():
+        found = personal_data.learned_spans(text, personal_data.rule_spans(text), model)
+        assert [text[start:end] for _, start, end in found] == values
+
+
+def test_counts_and_checksum_of_registered_spans(spark, small_root):
+    import hashlib
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, small_root, "documents").collect()}
+    for r in personal_data.document_personal_data(spark, small_root).collect():
+        spans = plain_spans(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == kind for s in spans) for kind in segments.KINDS]
+        assert r.base_sha256 == hashlib.sha256(personal_data.written(spans).encode()).hexdigest()
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(ODD)] + [(None, "me@host.example", None, 1)], SCHEMA)
     got = personal_data.personal_data(docs, personal_data.learn_segments(docs)).collect()
@@ -115,7 +142,6 @@ def test_personal_data_of_odd_rows(spark):
 
 def test_word_ids_equal_the_tokenizer(spark, small_root):
     words, plain = WordTokens(vocabulary_path(), limit=500), Tokenizer.from_file(vocabulary_path())
-    plain.encode_special_tokens = True
     for text in [t for t in ODD if t] + [r.text for r in read_table(spark, small_root, "documents").collect()]:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
@@ -137,7 +163,7 @@ def test_packed_pieces_give_the_documents_back(spark, small_root, capacity):
     docs = read_table(spark, small_root, "documents").select("doc_id", "text").union(
         spark.createDataFrame([(10_000 + k, t) for k, t in enumerate(ODD)], "doc_id long, text string"))
     words = WordTokens(vocabulary_path())
-    pieces = packing.pack_documents(docs, vocabulary_path(), capacity=capacity, group_docs=50).collect()
+    pieces = packing.pack_documents(docs, vocabulary_path(), capacity=capacity, group_chars=100_000).collect()
     texts, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert len(texts.setdefault(p.doc_id, b"")) == 4 * p.start and len(p.ids) == 4 * p.length > 0
