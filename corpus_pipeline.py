@@ -20,61 +20,63 @@ from ratewise.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic; null and empty texts are clean, repeated rows share a score."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out("doc_id")))
     return docs.where(toxicity_score(model) < 0.5)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a ``row_key`` of their own, the same each time they are read.
+    """Each row as one ``document`` beside a ``row_key``, the same each time they are read.
 
     Ids can be null or repeat, so decisions are joined back on this key.  It
     is made of the number of a row's file and its place there; documents
-    that don't come straight from Parquet files are stored first.
+    that don't come straight from Parquet files are stored first.  As one
+    struct, documents may have columns of any name.
     """
     spark = docs.sparkSession
-    place = ["_metadata.file_path", "_metadata.row_index"]
     plan = docs._jdf.queryExecution().analyzed()
     if plan.nodeName() != "LogicalRelation" or not plan.simpleString(1000).endswith("parquet"):
         docs = stored(docs, "documents")
-    paths = sorted(r.file_path for r in docs.select(place[0]).distinct().collect())
-    files = spark.createDataFrame([(path, k) for k, path in enumerate(paths)], "file_path string, file long")
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select(F.struct("*").alias("document"), place["file_path"].alias("path"), place["row_index"].alias("at"))
+    paths = sorted(r.path for r in rows.select("path").distinct().collect())
+    files = spark.createDataFrame([(path, k) for k, path in enumerate(paths)], "path string, file long")
     # One row per file: small enough to send to every executor.
-    return (docs.select(*docs.columns, *place).join(F.broadcast(files), "file_path")
-            .select(*docs.columns, (F.shiftleft("file", 40) + F.col("row_index")).alias("row_key")))
+    return (rows.join(F.broadcast(files), "path")
+            .select("document", (F.shiftleft("file", 40) + F.col("at")).alias("row_key")))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Numbered documents but those whose ``row_key`` is among the dropped ones."""
-    return docs.join(dropped, "row_key", "left_anti").drop("row_key")
+    return docs.join(dropped, "row_key", "left_anti").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each distinct text, the one with the smallest id."""
     rows = numbered(docs)
     # A null id comes last, and the key decides between rows of one id.
-    decided = exact_duplicates(rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("row"),
-                                           "text"), id_col="row")
+    decided = exact_duplicates(rows.select(F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row_key")
+                                           .alias("row"), "document.text"), id_col="row")
     return without(rows, decided.where("not kept").select("doc_id.row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     rows = numbered(docs)
-    decided = near_duplicates(rows, id_col="row_key", threshold=0.8)
+    decided = near_duplicates(rows.select("row_key", "document.text"), id_col="row_key", threshold=0.8)
     return without(rows, decided.where("not kept").select(F.col("doc_id").alias("row_key")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of the mixture, as often as it takes them, at least once."""
     rows = numbered(docs)
-    turns = mix_sources(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), F.col("slot").alias("mixture_slot"))
-    return (rows.join(turns, "row_key").repartitionByRange("mixture_slot")
-            .sortWithinPartitions("mixture_slot", "row_key").select(*docs.columns))
+    turns = mix_sources(rows.select("row_key", "document.source", "document.text"), id_col="row_key").select(F.col("doc_id").alias("row_key"), "slot")
+    return (rows.join(turns, "row_key").repartitionByRange("slot")
+            .sortWithinPartitions("slot", "row_key").select("document.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids laid out in sequences of 2048."""
+    """Token ids laid out in sequences of 2048; a null or empty text is its end mark, repeated rows are packed each."""
     return pack_documents(docs, vocabulary_path())
 
 
