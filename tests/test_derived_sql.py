@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.operators import quality
 from ratewise.plans import audits, derived_sql as R, extract, indicators, meetings, prices, profiles, rates, studies, vintages, warehouse
 from ratewise.session import scratch_path
 from ratewise.sources.tables import Tables
@@ -66,6 +67,14 @@ def test_loads_hold_the_indicators(spark, small_root):
         assert r.rows == (monthly if namespace == "mes" else yearly).count() == spark.read.option("header", True).csv(r.path).count()
 
 
+def test_key_checks_find_what_blocks_a_load(spark, small_root):
+    dim = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id int")
+    fact = spark.createDataFrame([(1,), (5,), (5,), (None,)], "id int")
+    assert {tuple(r) for r in quality.key_violations(dim, "id").collect()} == {(2, 2), (None, 1)}
+    assert [tuple(r) for r in quality.orphan_keys(fact, dim, "id").collect()] == [(5, 2)]
+    assert warehouse.dimension_key_violations(spark, small_root).isEmpty() and warehouse.fact_orphan_keys(spark, small_root).isEmpty()
+
+
 def test_null_profile_counts_cells(spark, small_root):
     got = {(r.table_name, r.column_name): (r.nulls, r.rows, r.has_nulls) for r in profiles.raw_null_profile(spark, small_root).collect()}
     for name in ("rate_history", "price_sheets"):
