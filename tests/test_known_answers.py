@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from ratewise.operators import autocorrelation, tsstats
+from ratewise.operators import autocorrelation, tsstats, unitroot
 from ratewise.operators.correlation import cross_correlation, linear_fit, pearson
 from ratewise.operators.quantiles import iqr_flags
 from ratewise.plans import rates
@@ -149,10 +149,10 @@ def test_stl_parts_sum_to_the_series():
 
 
 def test_adf_p_value_surface_is_continuous_at_the_switch():
-    for reg, surface in tsstats.ADF_PVALUE_SURFACE.items():
+    for reg, surface in unitroot.ADF_PVALUE_SURFACE.items():
         star = surface["tau_star"]
-        below = tsstats.adf_pvalue(star, reg)
-        above = tsstats.adf_pvalue(star + 1e-9, reg)
+        below = unitroot.adf_pvalue(star, reg)
+        above = unitroot.adf_pvalue(star + 1e-9, reg)
         assert abs(below - above) < 1e-3
 
 

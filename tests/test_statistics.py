@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from ratewise.operators import correlation, tsstats
+from ratewise.operators import correlation, tsstats, unitroot
 
 SERIES = "k string, t int, v double"
 
@@ -20,20 +20,21 @@ def test_no_single_series_stops_the_tests(spark):
     odd = {"constant": [0.3] * 120, "nearly": [0.1] * 39 + [0.2], "short": [1, 2], "one": [1], "line": range(60), "steps": [0, 1] * 40,
            "tiny": [1e-300 * k for k in range(50)], "noise": rng.normal(size=200)}
     df = series(spark, **odd)
-    for reg in tsstats.ADF_PVALUE_SURFACE:
-        got = {r.k: r for r in tsstats.adf(df, ["k"], "t", "v", reg).collect()}
+    for reg in unitroot.ADF_PVALUE_SURFACE:
+        got = {r.k: r for r in unitroot.adf(df, ["k"], "t", "v", reg).collect()}
         assert set(got) == set(odd) and got["noise"].adf_stat < -5 and got["noise"].p_value < 0.01
         assert all(got[k].adf_stat is None and got[k].p_value is None for k in ("constant", "short", "one", "line"))
     got = {r.k: r for r in tsstats.kpss(df, ["k"], "t", "v").collect()}
     assert got["constant"].kpss_stat is None and got["noise"].kpss_stat < 1 and got["line"].p_value == 0.01
-    report = {(r.k, r.form): r.verdict for r in tsstats.stationarity_report(df, ["k"], "t", "v").collect()}
+    report = {(r.k, r.form): r.verdict for r in unitroot.stationarity_report(df, ["k"], "t", "v").collect()}
     assert len(report) == 2 * len(odd) and report["noise", "level"] == "stationary" and report["constant", "diff"] is None
 
 
 @pytest.mark.parametrize("reg,terms", [("c", 1), ("ct", 2), ("ctt", 3)])
-def test_unit_root_statistic_equals_a_plain_regression(reg, terms):
+def test_unit_root_statistic_equals_a_plain_regression(spark, reg, terms):
     y = np.cumsum(np.random.default_rng(3).normal(size=150)) / 7
-    stat, _, lag, rows = tsstats.adf_stat(y, reg)
+    got = unitroot.adf(series(spark, walk=y), ["k"], "t", "v", reg).first()
+    stat, lag, rows = got.adf_stat, got.used_lag, got.nobs
     dy = np.diff(y)
     fits = {}
     last = math.ceil(12 * 1.5 ** 0.25)
