@@ -6,7 +6,7 @@ analysis on top of it.
 
 from __future__ import annotations
 
-from .reference_sql import (INDICATORS_MONTHLY, PRICE_ANNUAL, PRICE_SHEET_INGEST, RATE_ANNUAL_COMPOUNDING,
+from .reference_sql import (PRICE_CELLS, RATE_CELLS, INDICATORS_MONTHLY, PRICE_ANNUAL, PRICE_SHEET_INGEST, RATE_ANNUAL_COMPOUNDING,
                             RATE_DECISIONS_EFFECTIVE, RATE_HISTORY_INGEST)
 
 INDICATORS_ANNUAL = f"""
@@ -93,3 +93,42 @@ WITH prices AS (FROM ({PRICE_SHEET_INGEST})),
                    ELSE date_trunc('year', f.periodo_mes) - INTERVAL 1 MONTH END)
 SELECT index_id, figure, count(*) AS months, count(*) FILTER (gap > 0.05) AS off, max(gap) AS greatest_gap
 FROM gaps WHERE gap IS NOT NULL GROUP BY index_id, figure"""
+
+OUTLIER_GAP_CTES = f"""
+WITH meetings AS (SELECT series_id, reuniao_data, row_number() OVER line AS seq, lead(reuniao_data) OVER line - reuniao_data AS gap
+                  FROM (SELECT DISTINCT series_id, reuniao_data FROM ({RATE_HISTORY_INGEST}) WHERE reuniao_data IS NOT NULL)
+                  WINDOW line AS (PARTITION BY series_id ORDER BY reuniao_data)),
+     fences AS (SELECT series_id, quantile_cont(gap, 0.25) AS q1, quantile_cont(gap, 0.75) AS q3 FROM meetings GROUP BY series_id)"""
+
+GAP_OUTLIER_CONTEXT = OUTLIER_GAP_CTES + """
+SELECT g.series_id, g.reuniao_data AS flagged_meeting, near.reuniao_data AS neighbour_meeting, (near.seq - g.seq)::INTEGER AS "offset"
+FROM meetings g JOIN fences f USING (series_id) JOIN meetings near ON near.series_id = g.series_id AND abs(near.seq - g.seq) <= 2
+WHERE g.gap < q1 - 1.5 * (q3 - q1) OR g.gap > q3 + 1.5 * (q3 - q1)"""
+
+
+def _repeats(table: str, cells: list[str]) -> str:
+    line = ", ".join(cells)
+    return f"""
+SELECT '{table}' AS table_name, later.file_name, later.row_no, min(earlier.row_no) AS first_row_no
+FROM (SELECT file_name, row_no, [{line}] AS cells FROM {table} WHERE coalesce({line}) IS NOT NULL) later
+JOIN (SELECT file_name, row_no, [{line}] AS cells FROM {table}) earlier
+  ON earlier.file_name = later.file_name AND earlier.cells = later.cells AND earlier.row_no < later.row_no
+GROUP BY later.file_name, later.row_no"""
+
+
+REPEATED_LINE_REPORT = _repeats("rate_history", RATE_CELLS) + "\nUNION ALL" + _repeats("price_sheets", PRICE_CELLS)
+
+SEASONAL_DISTRIBUTION = f"""
+WITH changes AS (SELECT index_id, mes_num, ipca_mes, ipca_mes - lag(ipca_mes) OVER (PARTITION BY index_id ORDER BY periodo_mes) AS diff
+                 FROM ({PRICE_SHEET_INGEST})),
+     measured AS (SELECT index_id, mes_num, 'level' AS measure, ipca_mes AS v FROM changes
+                  UNION ALL SELECT index_id, mes_num, 'diff', diff FROM changes),
+     months AS (SELECT index_id, measure, mes_num, list(v) AS vs, count(v) AS n, min(v) AS low, max(v) AS high,
+                       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3,
+                       stddev_samp(v) * pow(count(v), -0.2) AS h
+                FROM measured WHERE v IS NOT NULL GROUP BY index_id, measure, mes_num HAVING count(*) > 1),
+     grid AS (SELECT *, unnest(range(100))::INTEGER AS point FROM months WHERE low < high),
+     placed AS (SELECT *, low - 2 * h + point * (high - low + 4 * h) / 99 AS x FROM grid)
+SELECT index_id, measure, mes_num, point, x, n, q1, median, q3,
+       list_sum(list_transform(vs, lambda y: exp(-0.5 * pow((x - y) / h, 2)))) / (n * h * sqrt(2 * pi())) AS density
+FROM placed"""

@@ -25,9 +25,9 @@ def _dec(expr: str) -> str:
             f"THEN replace({expr}, ',', '.')::DOUBLE END")
 
 
-_RATE_CELLS = ["reuniao_num", "reuniao_data", "reuniao_vies", "periodo_vigencia",
+RATE_CELLS = ["reuniao_num", "reuniao_data", "reuniao_vies", "periodo_vigencia",
                "meta_pctaa", "tban_pctam", "taxa_pct", "taxa_pctaa"]
-_ALL_NULL = " AND ".join(f"{c} IS NULL" for c in _RATE_CELLS)
+_ALL_NULL = " AND ".join(f"{c} IS NULL" for c in RATE_CELLS)
 _START = "nullif(trim(CASE WHEN contains(trim(periodo_vigencia), '-') THEN split_part(trim(periodo_vigencia), '-', 1) ELSE trim(periodo_vigencia) END), '')"
 _END = "nullif(trim(CASE WHEN contains(trim(periodo_vigencia), '-') THEN substr(trim(periodo_vigencia), strpos(trim(periodo_vigencia), '-') + 1) END), '')"
 
@@ -126,9 +126,9 @@ closed_monthly_rates AS (
   SELECT series_id, periodo_mes, meta_acumulada_mes, selic_acumulada_mes, business_days, target_days
   FROM monthly_rates WHERE periodo_mes < date_trunc('month', last_start)::DATE)"""
 
-_PRICE_CELLS = ["ano", "mes", "numero_indice", "var_mensal", "var_trimestral",
+PRICE_CELLS = ["ano", "mes", "numero_indice", "var_mensal", "var_trimestral",
                 "var_semestral", "var_no_ano", "var_12_meses"]
-_NULLS = " + ".join(f"({c} IS NULL)::INTEGER" for c in _PRICE_CELLS)
+_NULLS = " + ".join(f"({c} IS NULL)::INTEGER" for c in PRICE_CELLS)
 
 PRICE_CTES = f"""
 kept_lines AS (SELECT * FROM price_sheets WHERE {_NULLS} <= 1),

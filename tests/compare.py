@@ -70,5 +70,6 @@ def compare(spark_df, sql: str, root: str, rel=1e-9, abs_=1e-9):
     cols = spark_df.columns
     got = [tuple(r) for r in spark_df.collect()]
     con = duck(root)
-    exp = con.execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()
+    names = ", ".join(f'"{c}"' for c in cols)
+    exp = con.execute(f"SELECT {names} FROM ({sql})").fetchall()
     return rows_match(got, exp, cols, rel, abs_)

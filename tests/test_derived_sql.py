@@ -1,14 +1,20 @@
 """Analyses agree with their reference SQL, and follow from each other where no SQL states them."""
 
+import io
+import zipfile
+from fnmatch import fnmatch
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import quality
-from ratewise.plans import audits, derived_sql as R, extract, indicators, meetings, prices, profiles, rates, studies, vintages, warehouse
+from ratewise.plans import audits, derived_sql as R, etl, extract, indicators, meetings, prices, profiles, rates, studies, vintages, warehouse
 from ratewise.session import scratch_path
 from ratewise.sources.tables import Tables
 
-from .compare import compare, rows_match
+from .compare import compare, duck, rows_match
 
 CASES = [
     (indicators.indicators_annual, R.INDICATORS_ANNUAL, []),
@@ -21,6 +27,9 @@ CASES = [
     (rates.rolling_meeting_rate, R.ROLLING_MEETING_RATE, []),
     (meetings.start_order_violations, R.START_ORDER_VIOLATIONS, []),
     (meetings.extraordinary_meetings, R.EXTRAORDINARY_MEETINGS, []),
+    (meetings.gap_outlier_context, R.GAP_OUTLIER_CONTEXT, []),
+    (meetings.repeated_line_report, R.REPEATED_LINE_REPORT, []),
+    (prices.seasonal_distribution, R.SEASONAL_DISTRIBUTION, []),
     (studies.series_highlights, R.SERIES_HIGHLIGHTS, ["label"]),
     (audits.price_figures_check, R.PRICE_FIGURES_CHECK, ["greatest_month"]),
 ]
@@ -84,7 +93,7 @@ def test_null_profile_counts_cells(spark, small_root):
         assert got[name, "*"][0] == sum(nulls.values())
 
 
-def test_normal_quantiles_and_archived_prices(spark, small_root):
+def test_normal_quantiles(spark, small_root):
     from statistics import NormalDist, fmean, pstdev
     values = {}
     for r in prices.price_sheet_ingest(spark, small_root).where("ipca_mes is not null").collect():
@@ -93,5 +102,51 @@ def test_normal_quantiles_and_archived_prices(spark, small_root):
                 for k, v in values.items() if pstdev(v) > 0 for i, y in enumerate(sorted(v), 1)]
     got = prices.normal_qq(spark, small_root).select("index_id", "i", "theoretical", "sample")
     assert rows_match([tuple(r) for r in got.collect()], expected, got.columns, rel=1e-6, abs_=1e-8) is None
-    archived = extract.price_archive_ingest(spark, small_root)
-    assert archived.count() > 0 and archived.groupBy("index_id", "periodo_mes").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("root", ["small_root", "odd_root"])
+def test_archived_prices_equal_those_of_the_same_lines_in_sheets(spark, request, root):
+    path = request.getfixturevalue(root)
+    con, lines = duck(path), []
+    for name, index, fetched, content in con.execute("SELECT path, index_id, fetched_at, content FROM sheet_archives").fetchall():
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            members = archive.namelist()
+            member = next((m for m in members if fnmatch(m, "cpi_*.csv")), members[0])
+            text = archive.read(member).decode()
+        # Of two archives with the same month the later one counts, as a later file name does among sheets.
+        lines += [(index, f"{fetched} {name}", n, *[(cell or None) for cell in (line.split(";") + [""] * 8)[:8]])
+                  for n, line in enumerate(text.splitlines())]
+    sheets = pd.DataFrame(lines, columns=["index_id", "file_name", "row_no", *R.PRICE_CELLS]).astype({c: "string" for c in R.PRICE_CELLS})
+    con.register("lines", sheets)
+    con.execute("CREATE OR REPLACE TEMP VIEW price_sheets AS SELECT lines.*, economy FROM lines LEFT JOIN price_indices USING (index_id)")
+    got = extract.price_archive_ingest(spark, path)
+    expected = con.execute(f"SELECT {', '.join(got.columns)} FROM ({R.PRICE_SHEET_INGEST})").fetchall()
+    assert expected and rows_match([tuple(r) for r in got.collect()], expected, got.columns) is None
+
+
+def test_approximate_quartiles_are_near_in_rank_and_agree_with_the_flags(spark, small_root):
+    gaps = meetings.approx_gap_outliers(spark, small_root).where("gap_days is not null").toPandas()
+    assert len(gaps) == meetings.meeting_gaps(spark, small_root).where("gap_days is not null").count() > 0
+    for _, g in gaps.groupby("series_id"):
+        days, n = np.sort(g.gap_days), len(g)
+        q1, q3 = g.q1.iloc[0], g.q3.iloc[0]
+        for value, rank in ((q1, 0.25 * n), (q3, 0.75 * n)):
+            # Equal gaps share a range of ranks; a rank between two values is within one of either.
+            low, high = np.searchsorted(days, value, "left"), np.searchsorted(days, value, "right")
+            assert low < high and low - max(1, 0.01 * n) <= rank <= high + max(1, 0.01 * n)
+        fence = 1.5 * (q3 - q1)
+        assert (g.is_outlier == ((g.gap_days < q1 - fence) | (g.gap_days > q3 + fence))).all()
+
+
+def test_monthly_run_stores_indicators_of_sheets_and_archives_once(spark, small_root):
+    counts = {(r.namespace, r.table_name): r.rows for r in etl.monthly_etl_run(spark, small_root).collect()}
+    monthly_prices = extract.combined_monthly_prices(prices.price_sheet_ingest(spark, small_root), extract.price_archive_ingest(spark, small_root))
+    indices = Tables(spark, small_root).rate_series.select("series_id", F.col("price_index_id").alias("index_id"))
+    expected = (rates.rate_monthly_compounding(spark, small_root).join(indices, "series_id")
+                .withColumn("month", F.date_format("periodo_mes", "yyyy-MM")).drop("periodo_mes")
+                .join(monthly_prices.select("index_id", F.date_format("periodo_mes", "yyyy-MM").alias("month"), "ipca_mes"), ["index_id", "month"])
+                .select("series_id", "month", "meta_acumulada_mes", "selic_acumulada_mes", F.col("ipca_mes").cast("float").alias("ipca_mes")))
+    stored = warehouse.monthly_store(spark).withColumn("month", F.date_format("periodo_mes", "yyyy-MM")).select(*expected.columns)
+    same_rows(stored, expected)
+    assert counts["mes", "data_dimensao"] == counts["mes", "indicadores_fato"] == stored.count() > 0
+    assert counts["ano", "data_dimensao"] == counts["ano", "indicadores_fato"] == warehouse.annual_store(spark).count() > 0
