@@ -89,6 +89,20 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray,
             yield int(own), int(ids[alive[n]]), int(scores[n])
 
 
+def block_pairs(found: DataFrame, reaches: list[tuple[int, float]]) -> DataFrame:
+    """Blocks of vectors with each ``query_block`` that they can serve.
+
+    ``reaches`` holds the least length that a vector needs to be among the best
+    of any query of a block.  A block of vectors, ``top`` long at most, serves
+    those that need no more: the front of the list when it is in order.
+    """
+    ordered = sorted(reaches, key=lambda r: r[1])
+    numbers = F.lit([number for number, _ in ordered]).cast("array<long>")
+    needed = F.lit([reach for _, reach in ordered]).cast("array<double>")
+    served = F.size(F.filter(needed, lambda reach: reach <= F.col("top")))
+    return found.withColumn("query_block", F.explode(F.slice(numbers, F.lit(1), served)))
+
+
 def top_products(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id",
                  vector_col: str = "embedding", scale: int = 1024) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row that ``queries`` selects.
@@ -100,7 +114,8 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 10, id_col: str =
     repeat an id are one candidate each, but not for each other.
 
     Vectors lie in blocks by falling length.  The longest give each query a
-    first bound; later blocks, too short to reach it, are never multiplied.
+    first bound; blocks too short to reach it for any query of a block of
+    queries are not sent there.
     """
     spark = vectors.sparkSession
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
@@ -144,16 +159,20 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 10, id_col: str =
                 scores = (matrix(queries) @ block.T).astype(float)
                 scores[own[:, None] == other] = -np.inf
                 least = np.sort(scores, axis=1)[:, -k] if len(other) >= k else np.full(len(own), -np.inf)
-                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([least.tobytes()])], ["query_block", "least"])
-
-    first = stored(asked.select("query_block", "query_ids", "queries").mapInArrow(bounds, "query_block long, least binary"),
-                   "bounds")
-    # Every block of vectors meets every block of queries once; both are whole matrices.
-    numbers = [r.query_block for r in asked.select("query_block").collect()]
+                # A product is at most the product of both lengths; a query of length 0 takes vectors of any length.
+                lengths = np.sqrt((matrix(queries).astype(float) ** 2).sum(axis=1))
+                reach = np.divide(least, lengths, out=np.full(len(own), -np.inf), where=lengths > 0).min()
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([least.tobytes()]), pa.array([reach - 1e-9 * abs(reach)])],
+                                                 ["query_block", "least", "reach"])
+
+    first = stored(asked.select("query_block", "query_ids", "queries")
+                   .mapInArrow(bounds, "query_block long, least binary, reach double"), "bounds")
+    # One row for each block of queries; both sides of a pair are whole matrices.
+    reaches = [(r.query_block, r.reach) for r in first.select("query_block", "reach").collect()]
     deals = min(SPREAD, found.count())
     # A few tasks for each core: many small blocks need not be a task each.
-    parts = max(1, min(len(numbers) * deals, 4 * spark.sparkContext.defaultParallelism))
-    pairs = (found.withColumn("query_block", F.explode(F.lit(numbers).cast("array<long>")))
+    parts = max(1, min(len(reaches) * deals, 4 * spark.sparkContext.defaultParallelism))
+    pairs = (block_pairs(found, reaches)
              .withColumn("deal", F.pmod(F.xxhash64("block"), F.lit(deals))).repartition(parts, "query_block", "deal")
              .join(asked.join(first, "query_block").withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
                    .withColumn("deal", F.col("deal").cast("long")).repartition(parts, "query_block", "deal"),

@@ -127,6 +127,30 @@ def test_search_matches_all_products(spark):
     assert topk.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_short_vectors_are_not_sent_to_queries(spark, monkeypatch):
+    found = spark.createDataFrame([(1, 10.0), (2, 4.0), (3, 0.0)], "block long, top double")
+    pairs = topk.block_pairs(found, [(7, 4.0), (8, 20.0), (9, float("-inf"))])
+    assert {(r.block, r.query_block) for r in pairs.collect()} == {(1, 7), (1, 9), (2, 7), (2, 9), (3, 9)}
+    assert topk.block_pairs(found, []).isEmpty()
+
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1000, 4)) * np.where(np.arange(1000) < 200, 5, 0.01)[:, None]
+    table = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    searched, plain = [], topk.block_pairs
+
+    def counted(found, reaches):
+        searched.append((plain(found, reaches).count(), found.count() * len(reaches)))
+        return plain(found, reaches)
+
+    monkeypatch.setattr(topk, "BLOCK", 100)
+    monkeypatch.setattr(topk, "block_pairs", counted)
+    whole = np.floor(vectors * 1024).astype(int)
+    expected = {(q, int(n)) for q in range(0, 1000, 50) for n in np.lexsort((np.arange(1000), -np.where(np.arange(1000) == q, -10**12, whole @ whole[q])))[:10]}
+    assert {(r.query_id, r.vec_id) for r in topk.top_products(table, F.col("vec_id") % 50 == 0).collect()} == expected
+    # Only blocks with some of the 200 long vectors are searched.
+    assert searched[0][0] <= 4 < 10 <= searched[0][1]
+
+
 def test_stages_keep_clean_documents(spark, small_root):
     docs = read_table(spark, small_root, "documents")
     columns = docs.columns
