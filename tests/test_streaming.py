@@ -1,12 +1,19 @@
-"""The monthly stream against the batch job, with source files that arrive in parts."""
+"""The streams against the batch jobs, with source files that arrive in parts, late and again."""
 
-from ratewise.plans import rates
+from pyspark.sql import functions as F
+
+from ratewise.plans import meetings, rates
 from ratewise.session import scratch_path
 from ratewise.sources.tables import Tables
 from ratewise.streaming import rate_stream
 from tests.compare import rows_match
 
 
+def same(got, expected):
+    expected = expected.select(*got.columns)
+    return rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns) is None
+
+
 def test_split_files_and_a_restart_give_the_batch_result(spark, small_root):
     t = Tables(spark, small_root)
     landing, store, progress = (scratch_path(spark, name) for name in ("landing", "store", "progress"))
@@ -14,6 +21,39 @@ def test_split_files_and_a_restart_give_the_batch_result(spark, small_root):
         part.repartition(3).write.mode("append").parquet(landing)
         rate_stream.run_monthly_stream(spark, landing, store, progress, t.rate_series, t.economies, t.holiday_calendars,
                                        max_files_per_trigger=2)
-    got = rate_stream.current_monthly(spark, store)
-    expected = rates.rate_monthly_compounding(spark, small_root).select(*got.columns)
-    assert rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns) is None
+    assert same(rate_stream.current_monthly(spark, store), rates.rate_monthly_compounding(spark, small_root))
+
+
+def test_runs_hold_every_batch_once():
+    for last in range(70):
+        held = []
+        for run in rate_stream.runs_up_to(last):
+            held += range(run + 1 & run, run + 1)
+        assert sorted(held) == list(range(last + 1))
+        assert len(rate_stream.runs_up_to(last)) <= (last + 1).bit_length()
+        # A run takes in whole runs, and all of its range.
+        own = last + 1 & last
+        inner = [k for run in rate_stream.runs_up_to(last - 1, after=own - 1) for k in range(run + 1 & run, run + 1)]
+        assert sorted(inner) == list(range(own, last))
+
+
+def test_late_files_and_many_batches_give_the_batch_result(spark, small_root):
+    t = Tables(spark, small_root)
+    # Earlier fetches, made up for the test from the stored ones: older and shorter.
+    earlier = t.rate_history.where("row_no % 3 > 0 or row_no < 2").withColumns({
+        "file_name": F.concat(F.lit("earlier-"), "file_name"), "fetched_at": F.col("fetched_at") - F.expr("INTERVAL 30 DAYS")})
+    half = F.pmod("series_id", F.lit(2)) == 0
+    landing, decisions, monthly, first, second = (scratch_path(spark, name) for name in ("landing", "a", "b", "c", "d"))
+    # Half of the series get their newest file first, so that the earlier one comes late.
+    for files in (t.rate_history.where(half).unionByName(earlier.where(~half)),
+                  t.rate_history.where(~half).unionByName(earlier.where(half))):
+        files.repartition(3, "file_name").write.mode("append").parquet(landing)
+        rate_stream.run_decision_stream(spark, landing, decisions, first, max_files_per_trigger=1)
+        rate_stream.run_monthly_stream(spark, landing, monthly, second, t.rate_series, t.economies, t.holiday_calendars,
+                                       max_files_per_trigger=1)
+    both = t.rate_history.unionByName(earlier)
+    assert same(rate_stream.current_decisions(spark, decisions), meetings.newest_per_key(meetings.decision_versions(both)))
+    assert same(rate_stream.current_monthly(spark, monthly), rates.rate_monthly_compounding(spark, small_root))
+    # Late files change no month: their series are worked out once.
+    changes = spark.read.parquet(f"{monthly}/changed").groupBy("series_id").agg(F.count("epoch").alias("n"), F.first("file_name")).collect()
+    assert {r.n for r in changes if r.series_id % 2 == 0} == {1}
