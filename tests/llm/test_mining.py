@@ -21,12 +21,15 @@ def plain_collocations(rows, least=10, absorbed=50, top=2000):
             words[lang] += len(found)
             for size in (1, 2, 3):
                 counts.update((lang, tuple(found[k:k + size])) for k in range(len(found) - size + 1))
+    # The most frequent phrase of three words around each one of two.
+    around = Counter()
+    for (lang, phrase), n in counts.items():
+        if len(phrase) == 3 and n >= least:
+            for inner in (phrase[:2], phrase[1:]):
+                around[lang, inner] = max(around[lang, inner], n)
     ranked = {}
     for (lang, phrase), a in counts.items():
-        if len(phrase) < 2 or a < least:
-            continue
-        if any(100 * n >= absorbed * a for k in (0, 1) if len(phrase) == 2
-               for n in [max((n for (g, p), n in counts.items() if g == lang and len(p) == 3 and p[k:k + 2] == phrase and n >= least), default=0)]):
+        if len(phrase) < 2 or a < least or around[lang, phrase] and 100 * around[lang, phrase] >= absorbed * a:
             continue
         score, _, left, right = min((1000000 * a * a // (counts[lang, phrase[:k]] * counts[lang, phrase[k:]]), k,
                                      counts[lang, phrase[:k]], counts[lang, phrase[k:]]) for k in range(1, len(phrase)))
