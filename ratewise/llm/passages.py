@@ -74,10 +74,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Passages of a document that an earlier document holds too.
 
     Returns ``doc_id, start, end, first_doc_id, copies``: the passage in bytes
-    of UTF-8, the smallest id of a document that holds its longest chunk, and
-    in how many places that chunk stands.  Short chunks, such as the last words
-    of a text, say little about where a passage comes from.  Removing these
-    spans leaves each passage in one document.  A passage is a run of repeated chunks of
+    of UTF-8, the earlier document that most of its chunks are known from, and
+    in how many places the most frequent of these stands.  Single chunks, such
+    as the last words of a text, may come from elsewhere.  Removing these spans
+    leaves each passage in one document.  A passage is a run of repeated chunks of
     at least ``least_bytes``; up to a chunk at either end of the shared text is
     not part of it, so a shared text should be some 80 bytes longer to be found;
     about one in a hundred of that length is still missed.  A document that repeats itself alone is left as it is.  Null and
@@ -93,10 +93,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = Window.partitionBy("doc_id", "row").orderBy("start")
     runs = (later.withColumn("new", (F.lag("end").over(order).eqNullSafe(F.col("start"))).cast("int"))
             .withColumn("run", F.sum(1 - F.col("new")).over(order)))
-    return (runs.groupBy("doc_id", "row", "run")
+    origins = runs.groupBy("doc_id", "row", "run", "first_doc_id").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("size").alias("size"), F.max("copies").alias("copies"))
+    return (origins.groupBy("doc_id", "row", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.max_by(F.struct("first_doc_id", "copies"), F.struct("size", -F.col("first_doc_id"))).alias("longest"))
-            .where(F.col("end") - F.col("start") >= least_bytes).select("doc_id", "start", "end", "longest.*"))
+                 F.max_by(F.struct("first_doc_id", "copies"), F.struct("size", -F.col("first_doc_id"))).alias("origin"))
+            .where(F.col("end") - F.col("start") >= least_bytes).select("doc_id", "start", "end", "origin.*"))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
