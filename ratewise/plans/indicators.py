@@ -24,7 +24,11 @@ def _pairing(rate_series: DataFrame) -> DataFrame:
 
 def indicators_monthly_frame(monthly_rates: DataFrame, monthly_prices: DataFrame,
                              rate_series: DataFrame, text_month: bool = True) -> DataFrame:
-    r = monthly_rates.join(_pairing(rate_series), "series_id")
+    return _beside_prices(monthly_rates.join(_pairing(rate_series), "series_id"), monthly_prices, text_month)
+
+
+def _beside_prices(r: DataFrame, monthly_prices: DataFrame, text_month: bool) -> DataFrame:
+    """Monthly rates that carry their ``index_id`` beside that index's inflation."""
     p = monthly_prices.select("index_id", "periodo_mes", "mes", "ano", "decada", "ipca_mes")
     j = r.join(p, ["index_id", "periodo_mes"])
     period = month_text("periodo_mes") if text_month else F.col("periodo_mes")
@@ -42,8 +46,9 @@ def indicators_annual_frame(annual_rates: DataFrame, annual_prices: DataFrame,
 
 
 def monthly_indicators(t: Tables, text_month: bool = True) -> DataFrame:
-    mrates = rates.monthly_compounding_frame(rates.monthly_factors(t))
-    return indicators_monthly_frame(mrates, prices.monthly_prices(t), t.rate_series, text_month)
+    # The decisions know their series' price index already, so the series need no second join.
+    mrates = rates.monthly_compounding_frame(rates.monthly_factors(t), "price_index_id").withColumnRenamed("price_index_id", "index_id")
+    return _beside_prices(mrates, prices.monthly_prices(t), text_month)
 
 
 def annual_indicators(t: Tables) -> DataFrame:

@@ -63,7 +63,7 @@ def effective_decisions_frame(typed: DataFrame, rate_series: DataFrame,
     """
     prof = series_profile(rate_series, economies).select(
         "series_id", "voided_meetings", "target_since", "band_annual_since",
-        "calendar_id", "day_basis")
+        "calendar_id", "day_basis", "price_index_id")
     d = typed.where(F.col("vigencia_inicio").isNotNull()).join(prof, "series_id", "left")
     d = d.where(~F.coalesce(F.array_contains("voided_meetings", F.col("reuniao_data")), F.lit(False)))
     before_target = F.coalesce(F.col("reuniao_data") < F.col("target_since"), F.lit(False))
@@ -76,7 +76,7 @@ def effective_decisions_frame(typed: DataFrame, rate_series: DataFrame,
         F.when(before_target, F.col("tban_pctam")).alias("band_ceiling"),
         F.when(before_target, F.when(F.col("vigencia_inicio") < F.col("band_annual_since"), "month")
                .otherwise("year")).alias("band_unit"),
-        "calendar_id", "day_basis")
+        "calendar_id", "day_basis", "price_index_id")
     w = Window.partitionBy("series_id").orderBy(
         "start_date", F.col("meeting_date").desc_nulls_last(), "row_no")
     d = d.withColumn("_prev_start", F.lag("start_date").over(w))
@@ -118,17 +118,18 @@ def monthly_factors_frame(decisions_info: DataFrame, holiday_calendars: DataFram
         .cast("int").alias("target_days"),
         F.product("tf").alias("target_growth"),
         F.product("rf").alias("realised_growth"),
-        F.max("last_start").alias("last_start"))
+        F.max("last_start").alias("last_start"), F.max("price_index_id").alias("price_index_id"))
         .where(F.col("business_days") > 0))
 
 
-def monthly_compounding_frame(monthly_factors: DataFrame) -> DataFrame:
+def monthly_compounding_frame(monthly_factors: DataFrame, *kept: str) -> DataFrame:
+    """Compounded rates of closed months; ``kept`` names further columns to keep, such as the series' price index."""
     closed = monthly_factors.where(F.col("month_start") < month_start("last_start"))
     return closed.select(
         "series_id", F.col("month_start").alias("periodo_mes"),
         factor_to_pct("target_growth").alias("meta_acumulada_mes"),
         factor_to_pct("realised_growth").alias("selic_acumulada_mes"),
-        "business_days", "target_days")
+        "business_days", "target_days", *kept)
 
 
 def annual_compounding_frame(monthly_factors: DataFrame) -> DataFrame:
