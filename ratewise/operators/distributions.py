@@ -12,7 +12,7 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from ..functions.special import normal_ppf
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Grid points times values that a density is computed for at once.
+GRID_CELLS = 1 << 19
+
 
 def sorted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``(keys, vals, n)``: each group's non-null values, ascending."""
@@ -89,26 +92,31 @@ def kernel_density(df: DataFrame, keys: list[str], value: str, points: int = 200
     return density_from_sorted(sorted_values(df, keys, value), keys, points, pad_bandwidths)
 
 
-def _density_rows(batches, keys: list[str], points: int, pad: float, extra: list[str]):
-    for pdf in batches:
-        out = []
-        for rec in pdf.itertuples(index=False):
-            row = rec._asdict()
-            y = np.asarray(row["vals"], dtype=float)
-            n = len(y)
-            if n < 2 or y.min() == y.max():
-                continue
-            sd = float(y.std(ddof=1))
-            h = sd * n ** -0.2
-            x = np.linspace(y[0] - pad * h, y[-1] + pad * h, points)
-            z = (x[:, None] - y[None, :]) / h
-            dens = np.exp(-0.5 * z * z).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
-            frame = pd.DataFrame({"point": np.arange(points, dtype=np.int32), "x": x, "density": dens})
-            for k in [*keys, *extra]:
-                frame[k] = row[k]
-            out.append(frame)
-        cols = [*keys, "point", "x", "density", *extra]
-        yield pd.concat(out)[cols] if out else pd.DataFrame(columns=cols)
+def _density_grids(batches, points: int, pad: float):
+    """Replace ``vals`` of each Arrow row by its ``grid`` of points; groups of equal size are computed together."""
+    for batch in batches:
+        vals = batch.column("vals")
+        flat, first = vals.values.to_numpy(zero_copy_only=False), vals.offsets.to_numpy()
+        sizes, others = np.diff(first), batch.drop_columns(["vals"])
+        for n in np.unique(sizes[sizes > 1]):
+            same, step = np.flatnonzero(sizes == n), max(1, GRID_CELLS // (points * int(n)))
+            for at in range(0, len(same), step):
+                rows = same[at:at + step]
+                y = flat[first[rows][:, None] + np.arange(n)]
+                varied = y[:, 0] != y[:, -1]
+                rows, y = rows[varied], y[varied]
+                if not len(rows):
+                    continue
+                h = y.std(axis=1, ddof=1) * float(n) ** -0.2
+                x = np.linspace(y[:, 0] - pad * h, y[:, -1] + pad * h, points, axis=1)
+                z = (x[:, :, None] - y[:, None, :]) / h[:, None, None]
+                z *= -0.5 * z
+                density = np.exp(z, out=z).sum(axis=2) / (n * h * math.sqrt(2 * math.pi))[:, None]
+                point = np.tile(np.arange(points, dtype=np.int32), len(rows))
+                grid = pa.StructArray.from_arrays([pa.array(point), pa.array(x.ravel()), pa.array(density.ravel())],
+                                                  ["point", "x", "density"])
+                ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * points)
+                yield others.take(pa.array(rows)).append_column("grid", pa.ListArray.from_arrays(ends, grid))
 
 
 def density_from_sorted(s: DataFrame, keys: list[str], points: int, pad_bandwidths: float = 0.0,
@@ -116,15 +124,15 @@ def density_from_sorted(s: DataFrame, keys: list[str], points: int, pad_bandwidt
     """KDE rows from a ``sorted_values`` frame; ``extra`` columns are carried along.
 
     Each row already holds its group's sorted values, so the density grid is
-    computed per row with NumPy (a grid-by-values matrix) in ``mapInPandas``
-    -- no shuffle, and no grid-by-value rows in Spark.
+    computed with NumPy in ``mapInArrow`` -- no shuffle, and no grid-by-value
+    rows in Spark.  A group's grid stays one row until Spark unfolds it.
     """
     extra = extra or []
-    src = s.select(*keys, "vals", *extra)
-    fields = {f.name: f.dataType.simpleString() for f in src.schema.fields}
-    schema = ", ".join([*(f"{k} {fields[k]}" for k in keys), "point int", "x double", "density double",
-                        *(f"{k} {fields[k]}" for k in extra)])
-    return src.mapInPandas(lambda it: _density_rows(it, keys, points, pad_bandwidths, extra), schema)
+    src = s.select(*keys, *extra, "vals")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in src.schema.fields if f.name != "vals")
+    grids = src.mapInArrow(lambda batches: _density_grids(batches, points, pad_bandwidths),
+                           f"{fields}, grid array<struct<point: int, x: double, density: double>>")
+    return grids.select(*keys, F.inline("grid"), *extra)
 
 
 def normal_qq(df: DataFrame, keys: list[str], value: str) -> DataFrame:
