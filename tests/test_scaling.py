@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratewise.operators import distributions
+from ratewise.operators import distributions, tsstats
 
 
 def test_densities_of_equal_groups_are_computed_together():
@@ -16,3 +16,13 @@ def test_densities_of_equal_groups_are_computed_together():
         h, last = y.std(ddof=1) * 30 ** -0.2, grid[-1]
         assert len(grid) == 100 and last["x"] == y[-1]
         assert last["density"] == pytest.approx(np.exp(-0.5 * ((y[-1] - y) / h) ** 2).sum() / (30 * h * np.sqrt(2 * np.pi)))
+
+
+def test_trends_of_equally_long_series_are_fitted_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    ys = np.vstack([rng.normal(size=(20, 90)) + 3, np.cumsum(rng.normal(size=(20, 90)), axis=1)])
+    alone = np.array([tsstats.lowess(y) for y in ys])
+    line, spike = 2.0 * np.arange(90) + 1, np.eye(90)[4]
+    assert np.allclose(tsstats.lowess_many(np.vstack([line, spike])), [line, tsstats.lowess(spike)], atol=1e-12)
+    monkeypatch.setattr(tsstats, "lowess", None)
+    assert np.allclose(tsstats.lowess_many(ys), alone, rtol=0, atol=1e-10)
