@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 
 from ratewise.operators import distributions, tsstats
+from ratewise.operators.warehouse import load_star
+from ratewise.plans import warehouse
 
 
 def test_densities_of_equal_groups_are_computed_together():
@@ -26,3 +28,16 @@ def test_trends_of_equally_long_series_are_fitted_together(monkeypatch):
     assert np.allclose(tsstats.lowess_many(np.vstack([line, spike])), [line, tsstats.lowess(spike)], atol=1e-12)
     monkeypatch.setattr(tsstats, "lowess", None)
     assert np.allclose(tsstats.lowess_many(ys), alone, rtol=0, atol=1e-10)
+
+
+def test_loads_start_from_stored_files(spark):
+    assert warehouse.materialise(spark.range(5)).inputFiles()
+
+
+def test_rows_without_repeats_are_loaded_without_comparing_them_whole(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "distinct", None)
+    staged = spark.createDataFrame([(1, 2001, 2000, 0.5), (2, 2001, 2000, None)], "series_id long, ano int, decada int, rate double")
+    location = warehouse.fresh_namespace(spark, "load_once")
+    for _ in range(2):
+        load_star(spark, "load_once", location, staged, ["series_id", "ano"], "id_ano", ["decada"], ["rate"])
+    assert sorted(r.id_ano for r in spark.table("load_once.indicadores_fato").collect()) == [1, 2]
