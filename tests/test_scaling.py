@@ -7,6 +7,7 @@ import pytest
 from ratewise.operators import distributions, tsstats
 from ratewise.operators.warehouse import load_star
 from ratewise.plans import warehouse
+from ratewise.sources.tables import spread_by_key
 
 
 def test_densities_of_equal_groups_are_computed_together():
@@ -41,3 +42,9 @@ def test_rows_without_repeats_are_loaded_without_comparing_them_whole(spark, mon
     for _ in range(2):
         load_star(spark, "load_once", location, staged, ["series_id", "ano"], "id_ano", ["decada"], ["rate"])
     assert sorted(r.id_ano for r in spark.table("load_once.indicadores_fato").collect()) == [1, 2]
+
+
+def test_large_tables_are_dealt_out_in_more_tasks(spark):
+    table = spark.range(1000)
+    assert [spread_by_key(table, "id", rows_per_task=n).rdd.getNumPartitions() for n in (10, 100)] == [100, 10]
+    assert spread_by_key(table, "id") is table
