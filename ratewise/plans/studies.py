@@ -81,6 +81,24 @@ def fit_and_predict(past: np.ndarray, target: np.ndarray, now: np.ndarray) -> fl
     return float(target.mean() + (now - centre) / scale @ slopes) if rank == 2 else None
 
 
+def growing_fits(past: np.ndarray, target: np.ndarray, sizes: np.ndarray, now: np.ndarray) -> list[float | None]:
+    """``fit_and_predict`` from the first ``sizes[i]`` rows for each row ``i`` of ``now``.
+
+    Running sums give all fits at once.  Where they may lose digits, because
+    the regressors hardly vary or nearly depend on each other, the fit is done
+    on its own rows.
+    """
+    centre, scale, level = past.mean(axis=0), np.ptp(past, axis=0), target.mean()
+    (a, b), y = ((past - centre) / np.where(scale > 0, scale, 1.0)).T, target - level
+    ma, mb, my, aa, bb, ab, ay, by = (np.cumsum(v)[sizes - 1] / sizes for v in (a, b, y, a * a, b * b, a * b, a * y, b * y))
+    va, vb, vab, vay, vby = aa - ma * ma, bb - mb * mb, ab - ma * mb, ay - ma * my, by - mb * my
+    det = va * vb - vab * vab
+    safe = (va > 1e-4 * aa) & (vb > 1e-4 * bb) & (det > 1e-4 * va * vb)
+    na, nb = ((now - centre) / np.where(scale > 0, scale, 1.0)).T
+    found = level + my + ((vay * vb - vby * vab) * (na - ma) + (vby * va - vay * vab) * (nb - mb)) / np.where(safe, det, 1.0)
+    return [float(f) if ok else fit_and_predict(past[:n], target[:n], x) for f, ok, n, x in zip(found, safe, sizes, now)]
+
+
 def forecast_series(rows: pd.DataFrame, least_months: int) -> pd.DataFrame:
     """Forecast each month of one series from the months before it."""
     at = np.array([d.year * 12 + d.month - 1 for d in rows["periodo_mes"]])
@@ -89,17 +107,16 @@ def forecast_series(rows: pd.DataFrame, least_months: int) -> pd.DataFrame:
     values[at - start] = rows[["ipca_mes", "selic_acumulada_mes"]].to_numpy(dtype=float)
     before = np.vstack([[np.nan, np.nan], values[:-1]])
     known = ~np.isnan(before).any(axis=1)
-    usable = known & ~np.isnan(values[:, 0])
-    out = []
-    for t in np.flatnonzero(known):
-        train = np.flatnonzero(usable[:t])
-        if len(train) >= max(least_months, 1):
-            year, month = divmod(int(start + t), 12)
-            actual = values[t, 0]
-            out.append((rows["series_id"].iloc[0], pd.Timestamp(year, month + 1, 1).date(), len(train),
-                        fit_and_predict(before[train], values[train, 0], before[t]),
-                        None if np.isnan(actual) else actual, before[t, 0]))
-    return pd.DataFrame(out, columns=["series_id", "month", "train_months", "prediction", "actual", "naive"])
+    usable = np.flatnonzero(known & ~np.isnan(values[:, 0]))
+    months = np.flatnonzero(known)
+    sizes = np.searchsorted(usable, months)
+    months, sizes = months[sizes >= max(least_months, 1)], sizes[sizes >= max(least_months, 1)]
+    predictions = growing_fits(before[usable], values[usable, 0], sizes, before[months]) if len(months) else []
+    dates = (start + months - 1970 * 12).astype("datetime64[M]").astype("datetime64[D]").astype(object)
+    return pd.DataFrame({
+        "series_id": rows["series_id"].iloc[0], "month": dates, "train_months": sizes,
+        "prediction": pd.Series(predictions, dtype=object), "actual": [None if np.isnan(v) else v for v in values[months, 0]],
+        "naive": before[months, 0]})
 
 
 def inflation_forecast_backtest(spark: SparkSession, root: str, least_months: int = 36) -> DataFrame:

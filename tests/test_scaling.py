@@ -6,7 +6,7 @@ import pytest
 
 from ratewise.operators import distributions, tsstats
 from ratewise.operators.warehouse import load_star
-from ratewise.plans import warehouse
+from ratewise.plans import studies, warehouse
 from ratewise.sources.tables import spread_by_key
 
 
@@ -48,3 +48,11 @@ def test_large_tables_are_dealt_out_in_more_tasks(spark):
     table = spark.range(1000)
     assert [spread_by_key(table, "id", rows_per_task=n).rdd.getNumPartitions() for n in (10, 100)] == [100, 10]
     assert spread_by_key(table, "id") is table
+
+
+def test_forecasts_of_a_series_are_fitted_together(monkeypatch):
+    past, target = np.random.default_rng(7).normal(size=(2, 120, 2))
+    sizes = np.arange(36, 120)
+    alone = [studies.fit_and_predict(past[:n], target[:n, 0], past[n]) for n in sizes]
+    monkeypatch.setattr(studies, "fit_and_predict", None)
+    assert np.allclose(studies.growing_fits(past, target[:, 0], sizes, past[sizes]), alone, rtol=0, atol=1e-10)
