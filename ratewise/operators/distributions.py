@@ -86,8 +86,7 @@ def kernel_density(df: DataFrame, keys: list[str], value: str, points: int = 200
     """Gaussian KDE with bandwidth s x n^(-1/5) on ``points`` equally spaced x.
 
     The grid runs from min - pad x h to max + pad x h.  Groups with n < 2 or
-    zero deviation give no rows.  Each grid row sums over the group's value
-    array on the JVM, so no value-by-grid rows are materialised.
+    zero deviation give no rows.
     """
     return density_from_sorted(sorted_values(df, keys, value), keys, points, pad_bandwidths)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from ratewise.operators import distributions, tsstats
-from ratewise.operators.warehouse import load_star
+from ratewise.operators.warehouse import ensure_namespace, load_star
 from ratewise.plans import studies, warehouse
 from ratewise.sources.tables import spread_by_key
 
@@ -37,11 +37,17 @@ def test_loads_start_from_stored_files(spark):
 
 def test_rows_without_repeats_are_loaded_without_comparing_them_whole(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "distinct", None)
-    staged = spark.createDataFrame([(1, 2001, 2000, 0.5), (2, 2001, 2000, None)], "series_id long, ano int, decada int, rate double")
+    staged = spark.createDataFrame([(1, 2001, 2000, -0.0), (2, 2001, 2000, None)], "series_id long, ano int, decada int, rate double")
     location = warehouse.fresh_namespace(spark, "load_once")
     for _ in range(2):
         load_star(spark, "load_once", location, staged, ["series_id", "ano"], "id_ano", ["decada"], ["rate"])
-    assert sorted(r.id_ano for r in spark.table("load_once.indicadores_fato").collect()) == [1, 2]
+    assert sorted((r.id_ano, str(r.rate)) for r in spark.table("load_once.indicadores_fato").collect()) == [(1, "0.0"), (2, "None")]
+
+
+def test_temporary_views_are_no_tables_of_a_namespace(spark):
+    spark.range(1).createOrReplaceTempView("passing_view")
+    assert ensure_namespace(spark, "load_views") == []
+    spark.catalog.dropTempView("passing_view")
 
 
 def test_large_tables_are_dealt_out_in_more_tasks(spark):
