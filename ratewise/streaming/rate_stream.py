@@ -58,6 +58,11 @@ def _current(spark: SparkSession, path: str, newest: Callable[[DataFrame], DataF
     return newest(_read_epochs(spark, path, runs_up_to(last)).drop("epoch"))
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """The lines of a batch dealt out to all cores; a batch may be a few large files, each read by one task."""
+    return batch.repartition("file_name", "row_no")
+
+
 def _run(spark: SparkSession, source_dir: str, checkpoint: str, handler,
          max_files_per_trigger: int | None = None) -> None:
     reader = spark.readStream.schema(SCHEMAS["rate_history"])
@@ -74,11 +79,12 @@ def run_decision_stream(spark: SparkSession, source_dir: str, store: str, checkp
                         max_files_per_trigger: int | None = None) -> None:
     """Process every landed file not yet seen; safe to stop and rerun."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        good, bad = rate_lines.ingest_lines(
-            batch, ["series_id", "file_name", "row_no", "fetched_at"])
+        typed = rate_lines.type_decision_cells(rate_lines.not_blank(_spread(batch))).persist()
+        good, bad = rate_lines.split_by_error(typed, ["series_id", "file_name", "row_no", "fetched_at"])
         _write_epoch(bad, f"{store}/quarantine", epoch_id)
         versions = good.where(F.col("reuniao_data").isNotNull()).withColumnRenamed("file_name", "source_file")
         _write_run(versions, f"{store}/versions", epoch_id, meetings.newest_per_key)
+        typed.unpersist()
 
     _run(spark, source_dir, checkpoint, handle, max_files_per_trigger)
 

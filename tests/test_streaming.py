@@ -57,3 +57,16 @@ def test_late_files_and_many_batches_give_the_batch_result(spark, small_root):
     # Late files change no month: their series are worked out once.
     changes = spark.read.parquet(f"{monthly}/changed").groupBy("series_id").agg(F.count("epoch").alias("n"), F.first("file_name")).collect()
     assert {r.n for r in changes if r.series_id % 2 == 0} == {1}
+
+
+def test_a_large_file_is_typed_once_by_all_cores(spark, small_root, monkeypatch):
+    landing, store, progress = (scratch_path(spark, name) for name in ("landing", "store", "progress"))
+    Tables(spark, small_root).rate_history.coalesce(1).write.parquet(landing)
+    typed, tasks = rate_stream.rate_lines.type_decision_cells, []
+    monkeypatch.setattr(rate_stream.rate_lines, "type_decision_cells", lambda lines: tasks.append(lines.rdd.getNumPartitions()) or typed(lines))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rate_stream.run_decision_stream(spark, landing, store, progress)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks == [4]
