@@ -119,7 +119,7 @@ def run_monthly_stream(spark: SparkSession, source_dir: str, store: str, checkpo
     nothing.  A series' rows in the last batch that changed it are the current ones.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(batch, f"{store}/lines", epoch_id)
+        _write_epoch(_spread(batch), f"{store}/lines", epoch_id)
         landed = _read_epochs(spark, f"{store}/lines", [epoch_id])
         files = landed.groupBy("series_id", "file_name").agg(
             F.max("fetched_at").alias("fetched_at"), F.array(F.lit(epoch_id).cast("long")).alias("epochs"))
@@ -132,12 +132,14 @@ def run_monthly_stream(spark: SparkSession, source_dir: str, store: str, checkpo
         parts = {r.epoch for r in changed.select(F.explode("epochs").alias("epoch")).distinct().collect()}
         lines = (_read_epochs(spark, f"{store}/lines", parts | {epoch_id}).drop("epoch")
                  .join(changed, ["series_id", "file_name"], "left_semi"))
-        typed, bad = rate_lines.rate_history_ingest_frames(lines, latest_only=False)
+        typed = rate_lines.type_decision_cells(rate_lines.not_blank(lines)).persist()
+        good, bad = rate_lines.split_by_error(typed, ["series_id", "file_name", "row_no"])
         _write_epoch(bad, f"{store}/quarantine", epoch_id)
-        info = rates.effective_decisions_frame(typed.select(*rates.INGEST_COLUMNS), rate_series,
+        info = rates.effective_decisions_frame(good.select(*rates.INGEST_COLUMNS), rate_series,
                                                economies, with_series_info=True)
         monthly = rates.monthly_compounding_frame(rates.monthly_factors_frame(info, holiday_calendars))
         _write_epoch(monthly, f"{store}/monthly", epoch_id)
+        typed.unpersist()
         # Written last: readers take a batch's months only once its files are listed.
         _write_run(changed, f"{store}/files", epoch_id, newest_files)
 

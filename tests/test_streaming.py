@@ -70,3 +70,15 @@ def test_a_large_file_is_typed_once_by_all_cores(spark, small_root, monkeypatch)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert tasks == [4]
+
+
+def test_lines_of_a_large_file_are_stored_by_all_cores(spark, small_root):
+    t = Tables(spark, small_root)
+    landing, store, progress = (scratch_path(spark, name) for name in ("landing", "store", "progress"))
+    t.rate_history.coalesce(1).write.parquet(landing)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rate_stream.run_monthly_stream(spark, landing, store, progress, t.rate_series, t.economies, t.holiday_calendars)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spark.read.parquet(f"{store}/lines").inputFiles()) == 4
