@@ -6,7 +6,7 @@ import pytest
 
 from ratewise.operators import distributions, tsstats
 from ratewise.operators.warehouse import ensure_namespace, load_star
-from ratewise.plans import studies, warehouse
+from ratewise.plans import etl, studies, warehouse
 from ratewise.sources.tables import spread_by_key
 
 
@@ -62,3 +62,16 @@ def test_forecasts_of_a_series_are_fitted_together(monkeypatch):
     alone = [studies.fit_and_predict(past[:n], target[:n, 0], past[n]) for n in sizes]
     monkeypatch.setattr(studies, "fit_and_predict", None)
     assert np.allclose(studies.growing_fits(past, target[:, 0], sizes, past[sizes]), alone, rtol=0, atol=1e-10)
+
+
+def test_the_monthly_run_types_decision_lines_once(spark, small_root, tmp_path, monkeypatch):
+    def stop(tables):
+        raise InterruptedError
+
+    typed, inputs = etl.rate_lines.type_decision_cells, []
+    monkeypatch.setattr(etl.rate_lines, "type_decision_cells", lambda lines: inputs.append(lines.columns) or typed(lines))
+    monkeypatch.setattr(etl.prices, "monthly_prices", stop)
+    with pytest.raises(InterruptedError):
+        etl.run_monthly(spark, small_root, etl.RunPaths(f"{tmp_path}/out", f"{tmp_path}/warehouse"))
+    # The lines of the decision files, then those of the pages.
+    assert ["fetched_at" in columns for columns in inputs] == [True, False]
