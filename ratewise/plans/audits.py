@@ -147,8 +147,11 @@ def warehouse_drift_report(spark: SparkSession, root: str, d1: str = "2025-05-15
     def side(df: DataFrame) -> DataFrame:
         return df.select("series_id", month_text("periodo_mes").alias("periodo_mes"), *[c.alias(n) for n, c in names.items()])
 
-    stored = side(warehouse.warehouse_incremental_load(spark, root, d1, d2))
-    return store_drift(stored, side(indicators.monthly_indicators(Tables(spark, root), text_month=False)))
+    t = Tables(spark, root)
+    monthly_prices = warehouse.stored_prices(t)
+    *refreshes, today = warehouse.factors_as_of(t, [d1, d2, None])
+    stored = side(warehouse.load_refreshes(spark, refreshes, monthly_prices))
+    return store_drift(stored, side(indicators.indicators_from_factors(today, monthly_prices, text_month=False)))
 
 
 def published_changes_frame(monthly: DataFrame, limit: float = 0.05) -> DataFrame:
