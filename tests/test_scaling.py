@@ -6,7 +6,8 @@ import pytest
 
 from ratewise.operators import distributions, tsstats
 from ratewise.operators.warehouse import ensure_namespace, load_star
-from ratewise.plans import etl, studies, warehouse
+from ratewise.plans import audits, etl, prices, studies, warehouse
+from ratewise.sources import rate_lines
 from ratewise.sources.tables import spread_by_key
 
 
@@ -75,3 +76,13 @@ def test_the_monthly_run_types_decision_lines_once(spark, small_root, tmp_path,
         etl.run_monthly(spark, small_root, etl.RunPaths(f"{tmp_path}/out", f"{tmp_path}/warehouse"))
     # The lines of the decision files, then those of the pages.
     assert ["fetched_at" in columns for columns in inputs] == [True, False]
+
+
+@pytest.mark.parametrize("query", [audits.warehouse_drift_report, warehouse.export_warehouse_csv])
+def test_loads_share_typed_lines_and_prices(spark, small_root, monkeypatch, query):
+    calls = []
+    for module, name in ((rate_lines, "type_decision_cells"), (prices, "monthly_prices")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda table, name=name, step=step: calls.append(name) or step(table))
+    query(spark, small_root)
+    assert sorted(calls) == ["monthly_prices", "type_decision_cells"]
