@@ -27,6 +27,8 @@ LONGEST = 3
 FOLD = 1_000_000
 THIRD = (1 << 32) - 1
 BITMAP_BITS = 27
+# Pairs are counted by the first 40 bits of their hash, which take less room in a shuffle.
+COUNTED_BITS = np.uint64((1 << 64) - (1 << 24))
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -48,7 +50,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
         known, waiting, size = WordHashes(), [], 0
 
         def counted() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate([*waiting, np.empty(0, np.uint64)]), return_counts=True)
+            pairs, n = np.unique(np.concatenate([*waiting, np.empty(0, np.uint64)]) & COUNTED_BITS, return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
 
         for batch in batches:
@@ -226,7 +228,7 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     runs = phrase_runs(texts, frequent_pairs(texts, least), burst, limit)
     # Runs meet by the first two words of their phrases, so no partition gets all that follows a frequent word.
     prefix = F.substring_index("phrase", " ", 2)
-    counts = stored(runs.withColumn("prefix", prefix).repartition("lang", "prefix")
+    counts = stored(runs.repartition("lang", prefix).withColumn("prefix", prefix)
                     .groupBy("lang", "prefix", "phrase", "words").agg(F.sum("n").alias("n"))
                     .where((F.col("n") >= least) | (F.col("words") == 0)).drop("prefix"), "phrases")
     phrases = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
