@@ -11,7 +11,7 @@ from ..functions.dates import month_text
 from ..operators.stepfun import month_pieces
 from ..sources import archives, holidays, rate_lines
 from ..sources.price_lines import rejected_price_lines
-from ..sources.tables import Tables
+from ..sources.tables import Tables, spread_by_key
 from . import extract, indicators, prices, rates, warehouse
 
 REVISED_COLUMNS = sorted(set(rate_lines.TYPED_COLUMNS) - {"reuniao_data"})
@@ -78,7 +78,7 @@ def series_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = warehouse.materialise(rate_lines.type_decision_cells(rate_lines.not_blank(rate_lines.keep_latest_file(t.rate_history))))
     decisions = warehouse.materialise(rates.effective_decisions_frame(
-        lines.where("error is null"), t.rate_series, t.economies, with_series_info=True))
+        spread_by_key(lines.where("error is null"), "series_id", counted=lines), t.rate_series, t.economies, with_series_info=True))
     months = warehouse.materialise(rates.monthly_compounding_frame(rates.monthly_factors_frame(decisions, t.holiday_calendars)))
     monthly = indicators.indicators_monthly_frame(months, prices.monthly_prices(t), t.rate_series)
 
@@ -101,7 +101,7 @@ def series_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
 def validity_compounding_check(spark: SparkSession, root: str) -> DataFrame:
     """The realised rate of each decision's validity, compounded here and as published."""
     t = Tables(spark, root)
-    decisions = rates.effective_decisions_frame(rates.rate_history_ingest_frame(t.rate_history), t.rate_series, t.economies,
+    decisions = rates.effective_decisions_frame(rates.typed_lines_by_series(t), t.rate_series, t.economies,
                                                 with_series_info=True)
     closed = decisions.where("end_date is not null and realised_pctaa is not null")
     keys = ["series_id", "start_date", "end_date", "realised_pctaa", "published_pct", "day_basis"]

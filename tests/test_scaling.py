@@ -1,14 +1,16 @@
 """Work per series stays small when there are many of them."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ratewise.operators import distributions, tsstats
 from ratewise.operators.warehouse import ensure_namespace, load_star
-from ratewise.plans import audits, etl, prices, studies, warehouse
+from ratewise.plans import audits, etl, prices, rates, studies, warehouse
 from ratewise.sources import rate_lines
-from ratewise.sources.tables import spread_by_key
+from ratewise.sources.tables import Tables, spread_by_key
 
 
 def test_densities_of_equal_groups_are_computed_together():
@@ -57,6 +59,15 @@ def test_large_tables_are_dealt_out_in_more_tasks(spark):
     assert spread_by_key(table, "id") is table
 
 
+def test_decisions_of_many_series_are_dealt_out_in_more_tasks(spark, small_root, monkeypatch):
+    lines = Tables(spark, small_root).rate_history.count()
+    before = rates.rate_decisions_effective(spark, small_root).collect()
+    monkeypatch.setattr(rates, "spread_by_key", partial(spread_by_key, rows_per_task=100))
+    after = rates.rate_decisions_effective(spark, small_root)
+    assert after.rdd.getNumPartitions() == lines // 100 > 4
+    assert sorted(map(str, after.collect())) == sorted(map(str, before))
+
+
 def test_forecasts_of_a_series_are_fitted_together(monkeypatch):
     past, target = np.random.default_rng(7).normal(size=(2, 120, 2))
     sizes = np.arange(36, 120)
