@@ -1,10 +1,10 @@
 """Collocations: phrases that occur far more often than their parts suggest, counted in a HAT-trie.
 
-Most pairs of words are too rare to be part of any result, but only the whole
-corpus shows which.  So hashes of pairs are counted first.  Those of frequent
-pairs fill a bitmap of fixed size, and the trie leaves out what it rules out.
-Hashes that collide only let more phrases in: counts are always those of whole
-phrases.
+Most phrases are too rare to be part of any result, but only the whole corpus
+shows which.  So hashes of word pairs are counted first, then those of three
+words that consist of frequent pairs.  The frequent ones fill a bitmap of fixed
+size each, and the trie leaves out what the bitmaps rule out.  Hashes that
+collide only let more phrases in: counts are always those of whole phrases.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ratewise.llm.common import stored, text_or_empty
@@ -27,8 +28,11 @@ LONGEST = 3
 FOLD = 1_000_000
 THIRD = (1 << 32) - 1
 BITMAP_BITS = 27
-# Pairs are counted by the first 40 bits of their hash, which take less room in a shuffle.
-COUNTED_BITS = np.uint64((1 << 64) - (1 << 24))
+# A bitmap is put together from parts of 4096 bytes, as Spark builds them.
+PART_BITS = 15
+PARTS = 1 << BITMAP_BITS - PART_BITS
+# Within its part, a phrase is counted by the next 32 bits of its hash.
+UNCOUNTED = np.uint64(64 - (BITMAP_BITS - PART_BITS) - 32)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -36,22 +40,39 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().translate(ENDS).replace(b".", END).split()
 
 
+def joined_hashes(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hash of each phrase, by its own hash, with the word behind it."""
+    mixed = phrases * MIX
+    mixed = ((mixed ^ mixed >> np.uint64(29)) + words) * MIX
+    return mixed ^ mixed >> np.uint64(32)
+
+
 def pair_hashes(words: np.ndarray, lang: int) -> np.ndarray:
     """Hash of each word, by its own hash, with the one behind it."""
-    mixed = (words[:-1] ^ np.uint64(lang)) * MIX
-    mixed = ((mixed ^ mixed >> np.uint64(29)) + words[1:]) * MIX
-    return mixed ^ mixed >> np.uint64(32)
+    return joined_hashes(words[:-1] ^ np.uint64(lang), words[1:])
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """Bitmap over hashes of word pairs: a bit is set wherever a pair occurs ``least`` times or more."""
+def is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_phrases(texts: DataFrame, least: int, pairs: Broadcast | None = None) -> np.ndarray:
+    """Bitmap over hashes of word pairs: a bit is set wherever a pair occurs ``least`` times or more.
+
+    With the bitmap of ``pairs`` given, the same for phrases of three words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, waiting, size = WordHashes(), [], 0
 
         def counted() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate([*waiting, np.empty(0, np.uint64)]) & COUNTED_BITS, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
+            hashes, n = np.unique(np.concatenate([*waiting, np.empty(0, np.uint64)]) >> UNCOUNTED, return_counts=True)
+            # A hash stands as often as it was found; more than ``least`` times make no difference.
+            hashes = np.repeat(hashes, np.minimum(n, least))
+            parts, starts = np.unique(hashes >> np.uint64(32), return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array([*starts, len(hashes)], pa.int32()), pa.array(hashes.astype(np.uint32).view(np.int32)))
+            return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), lists], ["part", "hashes"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -59,21 +80,25 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
                 if len(words) > 1:
                     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
                     ends = hashes == known[b"."]
-                    waiting.append(pair_hashes(hashes, known[lang.encode()])[~(ends[:-1] | ends[1:])])
-                    size += len(words)
+                    found, whole = pair_hashes(hashes, known[lang.encode()]), ~(ends[:-1] | ends[1:])
+                    if pairs is not None:
+                        whole &= is_set(pairs.value, found)
+                        found, whole = joined_hashes(found[:-1], hashes[2:]), whole[:-1] & whole[1:]
+                    waiting.append(found[whole])
+                    size += len(waiting[-1])
                 if size >= 4 * FOLD:
                     yield counted()
                     waiting, size = [], 0
         yield counted()
 
-    # Rows are already sums of their tasks, so they are dealt out before anything else is added up.
-    pairs = texts.mapInArrow(count, "pair long, n long").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("pair", 64 - BITMAP_BITS) + 1
-    filled = (pairs.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    bitmap = np.zeros((1 << BITMAP_BITS - 15, 4096), np.uint8)
-    for row in filled.toLocalIterator():
-        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    # Hashes travel as one list for each part, which takes half the room of a row for each.
+    hashes = texts.mapInArrow(count, "part int, hashes array<int>").repartition("part").select("part", F.explode("hashes").alias("hash"))
+    filled = (hashes.groupBy("part", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+              .groupBy("part").agg(F.bitmap_construct_agg(F.shiftrightunsigned("hash", 32 - PART_BITS).cast("long")).alias("bits")))
+    bitmap = np.zeros((PARTS, 1 << PART_BITS - 3), np.uint8)
+    # One row for each part, all of them counted at the same time.
+    for row in filled.collect():
+        bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
     return bitmap.ravel()
 
 
@@ -89,9 +114,9 @@ class PhraseTrie(dict):
     order, until half of the room is free.
     """
 
-    def __init__(self, bitmap: np.ndarray, burst: int, limit: int):
+    def __init__(self, pairs: np.ndarray, triples: np.ndarray, burst: int, limit: int):
         super().__init__()
-        self.bitmap, self.burst, self.limit = bitmap, burst, limit
+        self.pairs, self.triples, self.burst, self.limit = pairs, triples, burst, limit
         self.hashes = WordHashes()
         self.clear()
 
@@ -123,12 +148,12 @@ class PhraseTrie(dict):
             counts = np.bincount(ids)
             counts[0] = 0
             yield [(lang, b"", 0, int(counts.sum())), *((lang, self.words[k], 1, int(counts[k])) for k in np.flatnonzero(counts))]
-            place = pair_hashes(hashes[ids], self.hashes[lang.encode()]) >> np.uint64(64 - BITMAP_BITS)
-            frequent = (self.bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            frequent &= (ids[:-1] > 0) & (ids[1:] > 0)
+            found = pair_hashes(hashes[ids], self.hashes[lang.encode()])
+            frequent = is_set(self.pairs, found) & (ids[:-1] > 0) & (ids[1:] > 0)
+            goes_on = frequent[1:] & is_set(self.triples, joined_hashes(found[:-1], hashes[ids[2:]]))
             at = np.flatnonzero(frequent)
             at = at[np.argsort(ids[at], kind="stable")]
-            followers = (ids[at + 1] << 32 | np.where(frequent[at + 1], ids[at + 2], 0)).tolist()
+            followers = (ids[at + 1] << 32 | np.where(goes_on[at], ids[at + 2], 0)).tolist()
             firsts, starts = np.unique(ids[at], return_index=True)
             for first, start, end in zip(firsts.tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)]):
                 self.put((lang, first), followers[start:end])
@@ -173,12 +198,14 @@ class PhraseTrie(dict):
             self.clear()
 
 
-def phrase_runs(texts: DataFrame, bitmap: np.ndarray, burst: int, limit: int) -> DataFrame:
+def phrase_runs(texts: DataFrame, least: int, burst: int, limit: int) -> DataFrame:
     """Sorted runs of partial counts: ``lang, phrase, words, n``; the empty phrase counts all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    share = texts.sparkSession.sparkContext.broadcast
+    pairs = share(frequent_phrases(texts, least))
+    triples = share(frequent_phrases(texts, least, pairs))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        trie = PhraseTrie(shared.value, burst, limit)
+        trie = PhraseTrie(pairs.value, triples.value, burst, limit)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 trie.add(lang, text.as_py())
@@ -225,7 +252,7 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     rows count each time.  An empty table gives no rows.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_or_empty(text_col).cast("binary").alias("text"))
-    runs = phrase_runs(texts, frequent_pairs(texts, least), burst, limit)
+    runs = phrase_runs(texts, least, burst, limit)
     # Runs meet by the first two words of their phrases, so no partition gets all that follows a frequent word.
     prefix = F.substring_index("phrase", " ", 2)
     counts = stored(runs.repartition("lang", prefix).withColumn("prefix", prefix)

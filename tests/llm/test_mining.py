@@ -51,6 +51,13 @@ def test_collocations_match_plain_counts(spark, monkeypatch, burst, limit):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, top=30)
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_sent(spark):
+    # Made-up texts: both pairs of "a b c" are frequent, the whole phrase is not.
+    docs = spark.createDataFrame([("en", text.encode()) for text in ["a b", "b c"] * 10 + ["a b c", "x y z"] + ["d e f"] * 10], "lang string, text binary")
+    found = {r.phrase for r in collocations.phrase_runs(docs, 10, 20_000, 1_500_000).where("words > 1").collect()}
+    assert found == {"a b", "b c", "d e", "e f", "d e f"}
+
+
 def test_collocations_of_an_empty_table(spark, small_root):
     assert collocations.collocations(read_table(spark, small_root, "documents").limit(0)).count() == 0
 
